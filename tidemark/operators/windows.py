@@ -7,7 +7,7 @@ Catalyst evaluates all of them after a single exchange and a single sort.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ LOOKBACK_DAYS = 7
 _DAY = "_day"
 
 
-def series_window(key: str) -> WindowSpec:
-    return Window.partitionBy(key).orderBy(F.col(_DAY))
+def series_window(key: str | Sequence[str]) -> WindowSpec:
+    keys = [key] if isinstance(key, str) else list(key)
+    return Window.partitionBy(*keys).orderBy(F.col(_DAY))
 
 
 def with_day(df: DataFrame, date_col: str = "report_date") -> DataFrame:
@@ -30,7 +31,7 @@ def with_day(df: DataFrame, date_col: str = "report_date") -> DataFrame:
 def moving_average(
     df: DataFrame,
     measures: Mapping[str, str],
-    key: str = "id",
+    key: str | Sequence[str] = "id",
     date_col: str = "report_date",
     rows: int = FRAME_ROWS,
 ) -> DataFrame:

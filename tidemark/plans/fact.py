@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit
 from tidemark.operators import upsert as up
+from tidemark.operators.asof import fact_as_of
 from tidemark.operators.dedupe import dedupe_latest
 from tidemark.operators.windows import LOOKBACK_DAYS, capped_moving_average, moving_average
 from tidemark.schema import AVG_SUFFIX, FACT_COLUMNS, FACT_KEY, MEASURES
@@ -97,6 +98,61 @@ def write_backfill(
     return read_fact(spark, fact_path, start, end)
 
 
+def as_loaded(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """The fact rows each successful daily run wrote, seeing only rows loaded
+    before it ended. Of several successful runs of a logical date the latest
+    started one counts."""
+    newest = F.max(F.struct("started_at", "run_id", "ended_at"))
+    targets = (
+        runs.where(F.col("state") == "success")
+        .groupBy("logical_date")
+        .agg(newest.alias("_r"))
+        .select(
+            F.date_sub("logical_date", 1).alias("target_date"),
+            F.col("_r.ended_at").alias("cutoff"),
+            F.col("_r.run_id").alias("run_id"),
+        )
+    )
+    return fact_as_of(raw, targets, ["run_id"])
+
+
+def late_row_repair(staged: DataFrame, late_row_ids: DataFrame) -> DataFrame:
+    """Fact rows made stale by late staged rows, with their day-by-day values.
+
+    A late row dated d affects its coin's rows dated d .. d + 7; each affected
+    row carries the earliest late date that reaches it.
+    """
+    late = staged.join(late_row_ids.select("row_id").distinct(), "row_id", "left_semi").select(
+        "id", F.col("report_date").alias("_late")
+    )
+    reach = late.select(
+        "id", "_late", F.explode(F.sequence("_late", F.date_add("_late", LOOKBACK_DAYS))).alias("report_date")
+    )
+    affected = reach.groupBy("id", "report_date").agg(F.min("_late").alias("first_late_date"))
+    return backfill(staged).join(affected, ["id", "report_date"]).select(*FACT_COLUMNS, "first_late_date")
+
+
+def capped_vs_full(staged: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Fact values where the day-by-day (capped) average differs from the full-history one.
+
+    Both averages come from one windowed pass over the staged rows.
+    """
+    rows = _fact_input(staged)
+    capped = capped_moving_average(rows, {f"_c_{x}": src for x, src in MEASURES.items()})
+    both = moving_average(capped, {f"_f_{x}": src for x, src in MEASURES.items()})
+    args = []
+    for x in MEASURES:
+        args += [F.lit(x), F.col(f"_c_{x}"), F.col(f"_f_{x}")]
+    long = both.select(
+        "id", "report_date", F.stack(F.lit(len(MEASURES)), *args).alias("measure", "capped_avg", "full_avg")
+    )
+    c, f = F.col("capped_avg"), F.col("full_avg")
+    differs = (c.isNull() != f.isNull()) | (
+        c.isNotNull() & f.isNotNull() & (F.abs(c - f) > F.lit(rel_tol) * F.greatest(F.abs(c), F.abs(f)))
+    )
+    return long.where(differs)
+
+
 # Jobs over a data folder -------------------------------------------------------------------------
 
 
@@ -128,3 +184,47 @@ def fact_backfill_job(
     return write_backfill(
         spark, staged_prices(spark, data_dir), fact_path or new_work_dir(spark, "price_fact"), start, end
     )
+
+
+def fact_as_loaded_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows each successful daily run wrote, from what it could see."""
+    return as_loaded(tables.price_loads(spark, data_dir), tables.daily_runs(spark, data_dir))
+
+
+def late_row_repair_job(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
+    """Recompute the fact rows that late raw rows made stale and upsert them into the stored fact."""
+    from tidemark.plans.monitoring import late_arrivals
+
+    raw = tables.price_loads(spark, data_dir)
+    staged = dedupe_latest(raw)
+    repaired = late_row_repair(staged, late_arrivals(raw, tables.daily_runs(spark, data_dir))).checkpoint()
+    up.upsert(spark, repaired.select(*FACT_COLUMNS), fact_path or new_work_dir(spark, "price_fact"), FACT_KEY)
+    return repaired
+
+
+def backfill_vs_refresh_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capped_vs_full(staged_prices(spark, data_dir))
+
+
+def keyed_upsert_job(
+    spark: SparkSession, data_dir: str, start="2025-12-02", end="2025-12-31", fact_path: str | None = None
+) -> DataFrame:
+    """Store a full refresh, merge the day-by-day rows of start..end into it and read it back."""
+    staged = staged_prices(spark, data_dir)
+    path = fact_path or new_work_dir(spark, "price_fact")
+    up.overwrite(full_refresh(staged), path)
+    up.upsert(spark, backfill(staged, start, end), path, FACT_KEY)
+    return read_fact(spark, path)
+
+
+def schema_evolution_job(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, fact_path: str | None = None) -> DataFrame:
+    """Merge a batch that lacks image__small and adds reddit_posts_48h into a stored full refresh."""
+    staged = staged_prices(spark, data_dir)
+    path = fact_path or new_work_dir(spark, "price_fact")
+    up.overwrite(full_refresh(staged), path)
+    extra = staged.where(F.col("report_date") == date_lit(day)).select(
+        "id", "report_date", F.col("community_data__reddit_average_posts_48h").alias("reddit_posts_48h")
+    )
+    batch = incremental(staged, day).drop("image__small").join(extra, FACT_KEY, "left")
+    up.upsert(spark, batch, path, FACT_KEY)
+    return read_fact(spark, path).select(*FACT_COLUMNS, "reddit_posts_48h")
