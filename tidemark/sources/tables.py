@@ -47,3 +47,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_grid")
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """The table path written as a glob that matches exactly that table.
+
+    The file stream source only accepts folders or patterns; a pattern lets
+    it read a table stored as one file as well as one stored as a folder.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
