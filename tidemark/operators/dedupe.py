@@ -41,9 +41,13 @@ def latest_per_key(
     return picked.select(*out_cols)
 
 
-def dedupe_latest(raw: DataFrame) -> DataFrame:
+def dedupe_latest(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Staged prices: the newest loaded raw row of each (id, report_date).
 
     Rows with a NULL id are left out; everything else is copied unchanged.
+    ``columns`` limits the output (and so the columns read from storage) to
+    what the caller needs; the choice of row does not depend on it.
     """
-    return latest_per_key(raw.where(F.col("id").isNotNull()), FACT_KEY, LOAD_ORDER, RAW_COLUMNS)
+    wanted = list(columns) if columns is not None else RAW_COLUMNS
+    wanted = [c for c in FACT_KEY if c not in wanted] + wanted
+    return latest_per_key(raw.where(F.col("id").isNotNull()), FACT_KEY, LOAD_ORDER, wanted)

@@ -27,15 +27,21 @@ from tidemark.sources import tables
 
 AVERAGES = {f"{short}{AVG_SUFFIX}": src for short, src in MEASURES.items()}
 DEFAULT_DAY = "2025-12-31"
+FACT_INPUT = [c for c in FACT_COLUMNS if not c.endswith(AVG_SUFFIX)]
 
 
-def staged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest load of every coin and day from the raw table."""
-    return dedupe_latest(tables.price_loads(spark, data_dir))
+def staged_prices(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Newest load of every coin and day from the raw table (all columns, or ``columns``)."""
+    return dedupe_latest(tables.price_loads(spark, data_dir), columns)
+
+
+def staged_fact_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with only the columns the fact needs, so the scan reads only those."""
+    return staged_prices(spark, data_dir, FACT_INPUT)
 
 
 def _fact_input(staged: DataFrame) -> DataFrame:
-    return staged.select(*[c for c in FACT_COLUMNS if not c.endswith(AVG_SUFFIX)])
+    return staged.select(*FACT_INPUT)
 
 
 def full_refresh(staged: DataFrame) -> DataFrame:
@@ -163,14 +169,16 @@ def dedupe_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_full_refresh_job(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
     """Rebuild the stored fact from all history."""
-    return write_full_refresh(spark, staged_prices(spark, data_dir), fact_path or new_work_dir(spark, "price_fact"))
+    return write_full_refresh(spark, staged_fact_input(spark, data_dir), fact_path or new_work_dir(spark, "price_fact"))
 
 
 def fact_incremental_job(
     spark: SparkSession, data_dir: str, day: dt.date | str = DEFAULT_DAY, fact_path: str | None = None
 ) -> DataFrame:
     """Compute day D from its lookback and upsert it into the stored fact."""
-    return write_incremental(spark, staged_prices(spark, data_dir), fact_path or new_work_dir(spark, "price_fact"), day)
+    return write_incremental(
+        spark, staged_fact_input(spark, data_dir), fact_path or new_work_dir(spark, "price_fact"), day
+    )
 
 
 def fact_backfill_job(
@@ -182,7 +190,7 @@ def fact_backfill_job(
 ) -> DataFrame:
     """Upsert the day-by-day result for a range (default: every staged day)."""
     return write_backfill(
-        spark, staged_prices(spark, data_dir), fact_path or new_work_dir(spark, "price_fact"), start, end
+        spark, staged_fact_input(spark, data_dir), fact_path or new_work_dir(spark, "price_fact"), start, end
     )
 
 
@@ -196,21 +204,21 @@ def late_row_repair_job(spark: SparkSession, data_dir: str, fact_path: str | Non
     from tidemark.plans.monitoring import late_arrivals
 
     raw = tables.price_loads(spark, data_dir)
-    staged = dedupe_latest(raw)
+    staged = dedupe_latest(raw, FACT_INPUT + ["row_id"])
     repaired = late_row_repair(staged, late_arrivals(raw, tables.daily_runs(spark, data_dir))).checkpoint()
     up.upsert(spark, repaired.select(*FACT_COLUMNS), fact_path or new_work_dir(spark, "price_fact"), FACT_KEY)
     return repaired
 
 
 def backfill_vs_refresh_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capped_vs_full(staged_prices(spark, data_dir))
+    return capped_vs_full(staged_fact_input(spark, data_dir))
 
 
 def keyed_upsert_job(
     spark: SparkSession, data_dir: str, start="2025-12-02", end="2025-12-31", fact_path: str | None = None
 ) -> DataFrame:
     """Store a full refresh, merge the day-by-day rows of start..end into it and read it back."""
-    staged = staged_prices(spark, data_dir)
+    staged = staged_fact_input(spark, data_dir)
     path = fact_path or new_work_dir(spark, "price_fact")
     up.overwrite(full_refresh(staged), path)
     up.upsert(spark, backfill(staged, start, end), path, FACT_KEY)
@@ -219,7 +227,7 @@ def keyed_upsert_job(
 
 def schema_evolution_job(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, fact_path: str | None = None) -> DataFrame:
     """Merge a batch that lacks image__small and adds reddit_posts_48h into a stored full refresh."""
-    staged = staged_prices(spark, data_dir)
+    staged = staged_prices(spark, data_dir, FACT_INPUT + ["community_data__reddit_average_posts_48h"])
     path = fact_path or new_work_dir(spark, "price_fact")
     up.overwrite(full_refresh(staged), path)
     extra = staged.where(F.col("report_date") == date_lit(day)).select(

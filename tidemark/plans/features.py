@@ -107,7 +107,7 @@ def daily_move_quantiles(features: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def backfilled_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_plan.backfill(fact_plan.staged_prices(spark, data_dir))
+    return fact_plan.backfill(fact_plan.staged_fact_input(spark, data_dir))
 
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

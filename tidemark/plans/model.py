@@ -281,20 +281,26 @@ def train_direction_model(
     enforce_gate: bool = True,
     parallelism: int = 8,
     features: DataFrame | None = None,
+    reuse_search: bool = False,
 ) -> TrainingRun:
     """The training job: gate, training rows, split, folds, search, refit, test
     metrics, confusion matrix, importance, run record and saved model.
 
     Stops with ``QualityGateFailed`` before anything is written when an
-    ``error`` rule fails.
+    ``error`` rule fails. With ``reuse_search`` the application's earlier
+    search of the same data folder and candidates is used.
     """
     if enforce_gate:
         quality.require_gate(quality.quality_gate_job(spark, data_dir))
     t = Trainer(spark, data_dir, parallelism, features)
     removed = tr.removed_unchanged(t.features).first()[0]
-    search = t.search(candidates)
-    chosen = chosen_candidate(search)
-    model = t.refit(chosen)
+    if reuse_search and candidates is None and features is None:
+        search, model = searched(spark, data_dir, t)
+        chosen = chosen_candidate(search)
+    else:
+        search = t.search(candidates)
+        chosen = chosen_candidate(search)
+        model = t.refit(chosen)
     model_path = f"{out_dir.rstrip('/')}/model"
     model.write().overwrite().save(model_path)
     predictions = t.predict_test(model).checkpoint()
@@ -323,17 +329,32 @@ def train_boosted_trees_job(spark: SparkSession, data_dir: str, candidate: Candi
     return t.predict_test(t.refit(candidate))
 
 
-def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every search candidate by five-fold accuracy, choose the best."""
-    t = Trainer(spark, data_dir)
-    search = t.search()
-    t.refit(chosen_candidate(search))
-    return search
+_SEARCHED: dict[tuple, tuple[DataFrame, PipelineModel]] = {}
+
+
+def searched(spark: SparkSession, data_dir: str, t: Trainer) -> tuple[DataFrame, PipelineModel]:
+    """The search table and the refit of the chosen candidate for a data folder.
+
+    The search and the refit are the costly steps; within one Spark
+    application they are done once per data folder and candidate table and
+    reused by every job that needs the chosen model.
+    """
+    candidates = load_candidates(tables.search_grid(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(candidates))
+    if key not in _SEARCHED:
+        search = t.search(candidates)
+        _SEARCHED[key] = (search, t.refit(chosen_candidate(search)))
+    return _SEARCHED[key]
 
 
 def _searched_model(spark: SparkSession, data_dir: str) -> tuple[Trainer, PipelineModel]:
     t = Trainer(spark, data_dir)
-    return t, t.refit(chosen_candidate(t.search()))
+    return t, searched(spark, data_dir, t)[1]
+
+
+def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every search candidate by five-fold accuracy, choose the best and refit it."""
+    return searched(spark, data_dir, Trainer(spark, data_dir))[0]
 
 
 def predict_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,13 +393,13 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training run recorded as rows (the quality gate is not applied here)."""
     out = new_work_dir(spark, "training")
-    return train_direction_model(spark, data_dir, out, enforce_gate=False).record
+    return train_direction_model(spark, data_dir, out, enforce_gate=False, reuse_search=True).record
 
 
 def direction_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated training job; stops with an error when the quality gate fails."""
     out = new_work_dir(spark, "training")
-    return train_direction_model(spark, data_dir, out, enforce_gate=True).record
+    return train_direction_model(spark, data_dir, out, enforce_gate=True, reuse_search=True).record
 
 
 def model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,12 +176,12 @@ def run_targets(runs: DataFrame) -> DataFrame:
 
 
 def coverage_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage_gaps(fact_plan.staged_prices(spark, data_dir))
+    return coverage_gaps(fact_plan.staged_prices(spark, data_dir, ["id", "report_date"]))
 
 
 def coin_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.price_loads(spark, data_dir)
-    return coin_coverage(raw, dedupe_latest(raw))
+    return coin_coverage(raw, dedupe_latest(raw, ["id", "report_date", PRICE]))
 
 
 def reload_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -295,7 +295,7 @@ def coin_freshness(registry: DataFrame, raw: DataFrame, as_of: dt.datetime | str
 
 def quality_tables(spark: SparkSession, data_dir: str, start=None, end=None) -> dict[str, DataFrame]:
     """The raw table as stored and the day-by-day fact built from it."""
-    staged = fact_plan.staged_prices(spark, data_dir)
+    staged = fact_plan.staged_fact_input(spark, data_dir)
     return {RAW_TABLE: tables.price_loads(spark, data_dir), FACT_TABLE: fact_plan.backfill(staged, start, end)}
 
 
