@@ -143,17 +143,27 @@ def grid_search(
     preprocessing is fitted on the rows outside the fold.
     """
     folded = folded.cache()
-    prepared = {}
-    for f in range(n_folds):
-        fit_rows = folded.where(F.col("fold") != f)
-        stages, n_cat = preprocessing(fit_rows)
-        pre = PipelineModel(stages)
-        x_fit = pre.transform(with_label(fit_rows)).select("features", "label").cache()
-        x_eval = pre.transform(with_label(folded.where(F.col("fold") == f))).select("features", "label").cache()
-        prepared[f] = (x_fit, x_eval, n_cat)
     groups: dict[tuple[int, float], list[Candidate]] = {}
     for c in candidates:
         groups.setdefault((c.max_depth, c.learning_rate), []).append(c)
+    tasks = [(f, members) for f in range(n_folds) for members in groups.values()]
+    # concurrent fits share the cores: give each about cores / concurrent fits partitions
+    slots = max(1, spark.sparkContext.defaultParallelism // max(1, min(parallelism, len(tasks))))
+
+    def prepare(f):
+        fit_rows = folded.where(F.col("fold") != f)
+        stages, n_cat = preprocessing(fit_rows)
+        pre = PipelineModel(stages)
+        x_fit = pre.transform(with_label(fit_rows)).select("features", "label")
+        if x_fit.rdd.getNumPartitions() > slots:
+            x_fit = x_fit.coalesce(slots)
+        x_eval = pre.transform(with_label(folded.where(F.col("fold") == f))).select("features", "label")
+        x_fit, x_eval = x_fit.cache(), x_eval.cache()
+        x_fit.count()
+        return f, (x_fit, x_eval, n_cat)
+
+    with cf.ThreadPoolExecutor(max_workers=min(parallelism, n_folds)) as pool:
+        prepared = dict(pool.map(prepare, range(n_folds)))
 
     def run(task):
         f, members = task
@@ -163,7 +173,6 @@ def grid_search(
         acc = _truncated_accuracies(fitted, x_eval, sorted({m.n_trees for m in members}))
         return [(m.candidate_id, f, acc[m.n_trees]) for m in members]
 
-    tasks = [(f, members) for f in range(n_folds) for members in groups.values()]
     with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = [s for batch in pool.map(run, tasks) for s in batch]
     for x_fit, x_eval, _ in prepared.values():
