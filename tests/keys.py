@@ -42,4 +42,15 @@ KEYS = {
     "label_balance": ["stage", "target_direction"],
     "classification_metrics": ["rows"],
     "confusion_matrix": ["actual", "predicted"],
+    "staging_view": ["row_id", "loaded_at", "load_id", "report_date", "id"],
+    "upsert_anti_join": ["id", "report_date"],
+    "lag_features": ["coin_id", "report_date"],
+    "lead_price": ["coin_id", "report_date"],
+    "rolling_gain_loss": ["coin_id", "report_date"],
+    "ordered_features": ["coin_id", "report_date"],
+    "check_not_null": ["rule_name"],
+    "check_range": ["rule_name"],
+    "check_expression": ["rule_name"],
+    "stream_fact_updates": ["id", "report_date"],
+    "stream_quality_monitor": ["report_date", "rule_name"],
 }

@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import date_lit
 from tidemark.session import read_parquet_or_none
@@ -50,6 +51,17 @@ def order_columns(df: DataFrame, column_order: Sequence[str] | None) -> DataFram
     return df.select(*first, *rest)
 
 
+def conform(spark: SparkSession, df: DataFrame | None, schema: T.StructType) -> DataFrame:
+    """``df`` with every column of ``schema`` it lacks added as a typed NULL
+    (an absent table reads as empty), known columns first in schema order."""
+    if df is None:
+        return spark.createDataFrame([], schema)
+    for f in schema.fields:
+        if f.name not in df.columns:
+            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return order_columns(df, [f.name for f in schema.fields])
+
+
 def with_partition(df: DataFrame, date_col: str = DATE_COL) -> DataFrame:
     return df.withColumn(PARTITION_COL, F.trunc(F.col(date_col), "month"))
 

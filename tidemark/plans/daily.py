@@ -54,15 +54,15 @@ def daily_run(
     staged = dedupe_latest(raw)
     if fact_plan.read_fact(spark, fact_path) is None:
         up.overwrite(fact_plan.backfill(staged), fact_path)
-        steps.append(("fact_seed", "ok", fact_plan.read_fact(spark, fact_path).count(), "day-by-day backfill"))
+        steps.append(("fact_seed", "ok", fact_plan.read_fact_or_empty(spark, fact_path).count(), "day-by-day backfill"))
     up.upsert(spark, fact_plan.incremental(staged, target), fact_path, FACT_KEY)
-    n_fact = fact_plan.read_fact(spark, fact_path, target, target).count()
+    n_fact = fact_plan.read_fact_or_empty(spark, fact_path, target, target).count()
     steps.append(("fact", "ok", n_fact, f"upserted {target}"))
 
     rules = quality.load_rules(tables.quality_rules(spark, data_dir))
     as_of = dt.datetime.combine(logical + dt.timedelta(days=1), dt.time(8, 30))
     report = quality.evaluate(
-        {quality.RAW_TABLE: raw, quality.FACT_TABLE: fact_plan.read_fact(spark, fact_path)}, rules, as_of
+        {quality.RAW_TABLE: raw, quality.FACT_TABLE: fact_plan.read_fact_or_empty(spark, fact_path)}, rules, as_of
     ).checkpoint()
     report.write.mode("append").parquet(f"{work_dir}/quality_reports")
     failed = [r.rule_name for r in report.where(F.col("status") == "error").collect()]
@@ -70,7 +70,7 @@ def daily_run(
     steps.append(("checks", "failed" if failed else "ok", len(failed) + len(warned),
                   "errors: " + ",".join(failed) + "; warnings: " + ",".join(warned)))
 
-    feats = feature_plan.feature_table(fact_plan.read_fact(spark, fact_path))
+    feats = feature_plan.feature_table(fact_plan.read_fact_or_empty(spark, fact_path))
     n_train = tr.training_set(feats).count()
     steps.append(("features", "ok", n_train, "training rows"))
 

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import date_lit
 from tidemark.operators import upsert as up
@@ -73,23 +74,36 @@ def backfill(staged: DataFrame, start: dt.date | str | None = None, end: dt.date
     return out.select(*FACT_COLUMNS)
 
 
+FACT_SCHEMA = T.StructType(
+    [T.StructField(c, T.DateType() if c == "report_date" else T.StringType()) for c in FACT_INPUT[:5]]
+    + [T.StructField(c, T.DoubleType()) for c in FACT_COLUMNS[5:]]
+)
+
+
 def read_fact(
     spark: SparkSession, path: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame | None:
-    """The stored fact, optionally only the days start..end."""
+    """The stored fact, optionally only the days start..end (None when nothing is stored)."""
     return up.read_table(spark, path, FACT_COLUMNS, start, end)
 
 
+def read_fact_or_empty(
+    spark: SparkSession, path: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """The stored fact with at least the fact columns; empty when nothing is stored."""
+    return up.conform(spark, read_fact(spark, path, start, end), FACT_SCHEMA)
+
+
 def write_full_refresh(spark: SparkSession, staged: DataFrame, fact_path: str) -> DataFrame:
     """Replace the stored fact with a full rebuild and return it read back."""
     up.overwrite(full_refresh(staged), fact_path)
-    return read_fact(spark, fact_path)
+    return read_fact_or_empty(spark, fact_path)
 
 
 def write_incremental(spark: SparkSession, staged: DataFrame, fact_path: str, day: dt.date | str) -> DataFrame:
     """Upsert day D into the stored fact; return the stored rows of D."""
     up.upsert(spark, incremental(staged, day), fact_path, FACT_KEY)
-    return read_fact(spark, fact_path, day, day)
+    return read_fact_or_empty(spark, fact_path, day, day)
 
 
 def write_backfill(
@@ -101,7 +115,7 @@ def write_backfill(
 ) -> DataFrame:
     """Upsert the days start..end into the stored fact; return the stored rows of that range."""
     up.upsert(spark, backfill(staged, start, end), fact_path, FACT_KEY)
-    return read_fact(spark, fact_path, start, end)
+    return read_fact_or_empty(spark, fact_path, start, end)
 
 
 def as_loaded(raw: DataFrame, runs: DataFrame) -> DataFrame:
@@ -222,7 +236,7 @@ def keyed_upsert_job(
     path = fact_path or new_work_dir(spark, "price_fact")
     up.overwrite(full_refresh(staged), path)
     up.upsert(spark, backfill(staged, start, end), path, FACT_KEY)
-    return read_fact(spark, path)
+    return read_fact_or_empty(spark, path)
 
 
 def schema_evolution_job(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, fact_path: str | None = None) -> DataFrame:
@@ -235,4 +249,21 @@ def schema_evolution_job(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, fa
     )
     batch = incremental(staged, day).drop("image__small").join(extra, FACT_KEY, "left")
     up.upsert(spark, batch, path, FACT_KEY)
-    return read_fact(spark, path).select(*FACT_COLUMNS, "reddit_posts_48h")
+    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("reddit_posts_48h", T.DoubleType())])
+    return up.conform(spark, read_fact(spark, path), schema).select(*FACT_COLUMNS, "reddit_posts_48h")
+
+
+STAGING_VIEW = "stg_prices"
+
+
+def staging_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row and column, read with the declared schema and registered as ``stg_prices``."""
+    tables.price_loads(spark, data_dir).createOrReplaceTempView(STAGING_VIEW)
+    return spark.table(STAGING_VIEW)
+
+
+def upsert_anti_join_job(spark: SparkSession, data_dir: str, start="2025-12-02", end="2025-12-31") -> DataFrame:
+    """Stored full-refresh rows that a day-by-day batch for start..end does not replace."""
+    staged = staged_fact_input(spark, data_dir)
+    batch_keys = backfill(staged, start, end).select(*FACT_KEY)
+    return full_refresh(staged).join(batch_keys, FACT_KEY, "left_anti").select(*FACT_COLUMNS)

@@ -129,3 +129,37 @@ def latest_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_move_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_move_quantiles(feature_table_job(spark, data_dir))
+
+
+def lag_features(fact: DataFrame) -> DataFrame:
+    """Price, cap and volume one and seven rows back, per coin and day."""
+    lagged = lags(feature_base(fact), {f"lag_{x}_{n}d": (x, n) for x in SHORT for n in (1, 7)}, "coin_id")
+    return lagged.select("coin_id", "report_date", *[f"lag_{x}_{n}d" for x in SHORT for n in (1, 7)])
+
+
+def lead_price(fact: DataFrame) -> DataFrame:
+    """The next row's price of the coin (what the direction label compares with)."""
+    led = lags(feature_base(fact).select("coin_id", "report_date", "price"), {"lead_price": ("price", -1)}, "coin_id")
+    return led.select("coin_id", "report_date", "price", "lead_price")
+
+
+def ordered_features(features: DataFrame) -> DataFrame:
+    """The feature table sorted by coin, then date (NULL coins last), as a report reads it."""
+    return features.orderBy(F.asc_nulls_last("coin_id"), F.asc_nulls_last("report_date"))
+
+
+def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lag_features(backfilled_fact(spark, data_dir))
+
+
+def lead_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lead_price(backfilled_fact(spark, data_dir))
+
+
+def rolling_gain_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """7-row mean price gain and loss per coin and day (the RSI's inputs)."""
+    return rsi_table(backfilled_fact(spark, data_dir)).select("coin_id", "report_date", "avg_gain", "avg_loss")
+
+
+def ordered_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordered_features(feature_table_job(spark, data_dir))

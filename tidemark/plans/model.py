@@ -114,6 +114,20 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("coin_id
     )
 
 
+def assembled_inputs(train_rows: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The model's 23 inputs as it sees them: coin index and NULL-filled numerics,
+    with preprocessing fitted on ``train_rows`` and applied to ``rows``."""
+    stages, _ = preprocessing(train_rows)
+    out = PipelineModel(stages).transform(rows if rows is not None else train_rows)
+    values = vector_to_array("features")
+    return out.select(
+        "coin_id",
+        "report_date",
+        *[values[i].alias(name) for i, name in enumerate(MODEL_INPUTS)],
+        F.col(LABEL),
+    )
+
+
 def _truncated_accuracies(model, data: DataFrame, counts: Sequence[int]) -> dict[int, float]:
     """Accuracy of the ensembles made of the first k trees, for each k in ``counts``."""
     trees = model.trees
@@ -366,6 +380,12 @@ def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return searched(spark, data_dir, Trainer(spark, data_dir))[0]
 
 
+def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows as model inputs (coin index, medians filled in), vector unpacked."""
+    t = Trainer(spark, data_dir)
+    return assembled_inputs(t.train)
+
+
 def predict_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row predictions of the chosen, refitted model."""
     t, model = _searched_model(spark, data_dir)

@@ -328,3 +328,23 @@ def check_freshness_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 def coin_freshness_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return coin_freshness(tables.coin_registry(spark, data_dir), tables.price_loads(spark, data_dir), as_of)
+
+
+def _kind_job(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    rules = [r for r in load_rules(tables.quality_rules(spark, data_dir)) if r.kind == kind]
+    return evaluate(quality_tables(spark, data_dir), rules)
+
+
+def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enabled not-null rules on their own, with their own gate."""
+    return _kind_job(spark, data_dir, "not_null")
+
+
+def check_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enabled lower-bound rules on their own, with their own gate."""
+    return _kind_job(spark, data_dir, "min_value")
+
+
+def check_expression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enabled expression rules on their own, with their own gate."""
+    return _kind_job(spark, data_dir, "expression")

@@ -73,7 +73,7 @@ def label_balance(features: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def rule_prediction() -> Column:
-    """A fixed reference predictor: up when the price is above its 7-row average."""
+    """A fixed baseline predictor: up when the price is above its 7-row average."""
     return F.coalesce((F.col("price") > F.col("price_moving_avg_7d")).cast("int"), F.lit(0))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import upsert as up
 from tidemark.operators.asof import fact_as_of, landed_day_targets
 from tidemark.operators.windows import LOOKBACK_DAYS
-from tidemark.schema import FACT_COLUMNS, FACT_KEY, RAW_SCHEMA
+from tidemark.schema import FACT_KEY, RAW_SCHEMA
 from tidemark.session import new_work_dir
 from tidemark.sources import tables
 
@@ -62,4 +62,6 @@ def stream_fact_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_stream_fact_updates(
         spark, tables.stream_path(data_dir, "price_loads"), f"{work}/fact", f"{work}/received", f"{work}/progress"
     )
-    return up.read_table(spark, f"{work}/fact", FACT_COLUMNS)
+    from tidemark.plans.fact import read_fact_or_empty
+
+    return read_fact_or_empty(spark, f"{work}/fact")

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.schema import RAW_COLUMNS, RESPONSE_SCHEMA
+from tidemark.operators import upsert as up
+from tidemark.schema import RAW_COLUMNS, RAW_SCHEMA, RESPONSE_SCHEMA
 from tidemark.session import new_work_dir, read_parquet_or_none
 from tidemark.sources import raw as rawio
 from tidemark.sources import responses as resp
@@ -61,9 +63,13 @@ def run_stream_ingest(
     query.awaitTermination()
 
 
-def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame | None:
+INGESTED_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())] + RAW_SCHEMA.fields)
+
+
+def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The streamed raw rows (request_id and the raw columns); empty before any load."""
     df = read_parquet_or_none(spark, raw_path, merge_schema=False)
-    return None if df is None else df.select("request_id", *RAW_COLUMNS)
+    return up.conform(spark, df, INGESTED_SCHEMA).select("request_id", *RAW_COLUMNS)
 
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import upsert as up
 from tidemark.plans.quality import RAW_TABLE, ROW_KINDS, Rule, failing, load_rules
@@ -50,7 +51,11 @@ def read_counts(spark: SparkSession, counts_path: str, rules: list[Rule]) -> Dat
     args = []
     for i, r in enumerate(row_rules):
         args += [F.lit(r.name), F.col(f"f_{i}")]
-    stored = up.read_table(spark, counts_path)
+    counts_schema = T.StructType(
+        [T.StructField("report_date", T.DateType()), T.StructField("rows_seen", T.LongType())]
+        + [T.StructField(f"f_{i}", T.LongType()) for i in range(len(row_rules))]
+    )
+    stored = up.conform(spark, up.read_table(spark, counts_path), counts_schema)
     return stored.select(
         "report_date", F.stack(F.lit(len(row_rules)), *args).alias("rule_name", "failures"), "rows_seen"
     ).select("report_date", "rule_name", "rows_seen", "failures")
