@@ -130,3 +130,24 @@ def test_feature_windows_share_one_exchange(spark, sf001):
     # one exchange for the dedupe aggregate, one for all per-coin windows
     assert plan.count("Exchange hashpartitioning") <= 2, plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_move_quantiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    feats = features.feature_table_job(spark, sf001)
+    got = {r.coin_id: r for r in features.daily_move_quantiles(feats).collect()}
+    moves = feats.where(F.col("price_diff_1d").isNotNull()).select("coin_id", "price_diff_1d").toPandas()
+    assert set(got) == set(moves.coin_id)
+    for coin, grp in moves.groupby("coin_id"):
+        values = sorted(grp.price_diff_1d)
+        n = len(values)
+        assert got[coin].n == n
+        reported = []
+        for name, q in features.QUANTILES.items():
+            v = got[coin][name]
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1, (coin, name)
+            reported.append(v)
+        assert reported == sorted(reported)

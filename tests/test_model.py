@@ -131,3 +131,23 @@ def test_grid_search_chooses_one(spark, planted):
         assert r.mean_accuracy == pytest.approx(sum(r.fold_accuracy) / 5)
     best = max(res, key=lambda r: (r.mean_accuracy, -r.candidate_id))
     assert [r for r in res if r.chosen][0].candidate_id == best.candidate_id
+
+
+def test_search_results_are_reused_by_input_fingerprint(spark, sf0001):
+    from tidemark.sources import tables
+
+    folder = new_work_dir(spark, "test-data")
+    tables.price_loads(spark, sf0001).write.parquet(f"{folder}/price_loads.parquet")
+    spark.createDataFrame([(1, 4, 2, 0.1), (2, 6, 2, 0.1)], "candidate_id int, n_trees int, max_depth int, "
+                          "learning_rate double").write.parquet(f"{folder}/search_grid.parquet")
+    t = M.Trainer(spark, folder)
+    first_search, first_model = M.searched(spark, folder, t)
+    M._SEARCHED.clear()
+    again_search, again_model = M.searched(spark, folder, t)
+    assert sorted(map(tuple, first_search.collect())) == sorted(map(tuple, again_search.collect()))
+    assert M.score(first_model, t.test).collect() == M.score(again_model, t.test).collect()
+    fp = M.input_fingerprint(spark, folder)
+    assert fp == M.input_fingerprint(spark, folder)
+    spark.createDataFrame([(3, 4, 3, 0.2)], "candidate_id int, n_trees int, max_depth int, "
+                          "learning_rate double").write.mode("append").parquet(f"{folder}/search_grid.parquet")
+    assert M.input_fingerprint(spark, folder) != fp

@@ -17,6 +17,7 @@ concurrently from a thread pool; each is an ordinary distributed Spark job.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,7 +33,7 @@ from tidemark.plans import features as feature_plan
 from tidemark.plans import quality
 from tidemark.plans import training as tr
 from tidemark.schema import LABEL, MODEL_INPUTS, NUMERIC_FEATURES
-from tidemark.session import new_work_dir
+from tidemark.session import checkpoint_root, new_work_dir, read_parquet_or_none
 from tidemark.sources import tables
 
 SEED = 42
@@ -278,7 +279,8 @@ class Trainer:
         self.parallelism = parallelism
         feats = features if features is not None else feature_plan.feature_table_job(spark, data_dir)
         self.features = feats
-        self.training = tr.training_set(feats)
+        # ranking reads the rows twice (per-day counts, then numbering): keep them once
+        self.training = tr.training_set(feats).cache()
         self.split = tr.chronological_split(self.training).checkpoint()
         self.train = self.split.where(F.col("split") == "train")
         self.test = self.split.where(F.col("split") == "test")
@@ -353,21 +355,51 @@ def train_boosted_trees_job(spark: SparkSession, data_dir: str, candidate: Candi
 
 
 _SEARCHED: dict[tuple, tuple[DataFrame, PipelineModel]] = {}
+CACHE_VERSION = "1"
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A content hash of the raw table and the search candidates.
+
+    Each table is reduced to its row count and the sum of per-row 64-bit
+    hashes (summed as a 38-digit decimal, so it cannot overflow), which does
+    not depend on file or row order and costs one scan.
+    """
+    parts = [CACHE_VERSION]
+    for name in ("price_loads", "search_grid"):
+        df = tables.read_table(spark, data_dir, name)
+        row = df.agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
+        ).first()
+        parts.append(f"{name}:{row.n}:{row.h}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
 
 def searched(spark: SparkSession, data_dir: str, t: Trainer) -> tuple[DataFrame, PipelineModel]:
     """The search table and the refit of the chosen candidate for a data folder.
 
-    The search and the refit are the costly steps; within one Spark
-    application they are done once per data folder and candidate table and
-    reused by every job that needs the chosen model.
+    The search and the refit are the costly steps. Their results are kept
+    below the shared checkpoint folder under a fingerprint of the input
+    tables (written last: a completion marker), so every job that needs the
+    chosen model, in this application or a later one, reuses them while the
+    inputs are unchanged. Within an application they are also kept in memory.
     """
     candidates = load_candidates(tables.search_grid(spark, data_dir))
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(candidates))
-    if key not in _SEARCHED:
+    if key in _SEARCHED:
+        return _SEARCHED[key]
+    folder = f"{checkpoint_root(spark)}/tidemark/search-cache/{input_fingerprint(spark, data_dir)}"
+    if read_parquet_or_none(spark, f"{folder}/_complete", merge_schema=False) is not None:
+        result = (spark.read.parquet(f"{folder}/search"), PipelineModel.load(f"{folder}/model"))
+    else:
         search = t.search(candidates)
-        _SEARCHED[key] = (search, t.refit(chosen_candidate(search)))
-    return _SEARCHED[key]
+        model = t.refit(chosen_candidate(search))
+        search.write.mode("overwrite").parquet(f"{folder}/search")
+        model.write().overwrite().save(f"{folder}/model")
+        spark.createDataFrame([(data_dir,)], "data_dir string").write.mode("overwrite").parquet(f"{folder}/_complete")
+        result = (spark.read.parquet(f"{folder}/search"), model)
+    _SEARCHED[key] = result
+    return result
 
 
 def _searched_model(spark: SparkSession, data_dir: str) -> tuple[Trainer, PipelineModel]:
