@@ -61,8 +61,13 @@ def day_number(d: str | Column) -> Column:
 
 
 def midnight_utc(d: str | Column) -> Column:
-    """The first instant of a date, as a UTC timestamp."""
-    return F.to_utc_timestamp(F.to_timestamp(col(d)), "UTC")
+    """The first instant (midnight UTC) of a date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(col(d)).cast("bigint") * F.lit(86400))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / F.lit(86400)).cast("int"))
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
@@ -82,12 +87,13 @@ def snapshot_path(coin: str | Column) -> Column:
 
 
 def timestamp_lit(value: dt.datetime | str) -> Column:
-    """A UTC timestamp literal from a datetime or an ISO string."""
+    """An instant given as a datetime or ISO string; naive values are read as UTC."""
     if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    if value.tzinfo is not None:
-        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return F.to_timestamp(F.lit(value.isoformat(sep=" ")))
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = round(value.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def date_lit(value: dt.date | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import hours_between
+from tidemark.functions.columns import hours_between, utc_date
 from tidemark.operators.dedupe import LOAD_ORDER, dedupe_latest
 from tidemark.plans import fact as fact_plan
 from tidemark.schema import MEASURES
@@ -168,7 +168,7 @@ def symbol_collisions(raw: DataFrame, registry: DataFrame) -> DataFrame:
 def run_targets(runs: DataFrame) -> DataFrame:
     """Each run's target report date: its logical date minus one day
     (the UTC date it started on, had it no logical date)."""
-    target = F.coalesce(F.date_sub("logical_date", 1), F.to_date("started_at"))
+    target = F.coalesce(F.date_sub("logical_date", 1), utc_date("started_at"))
     return runs.select("run_id", "logical_date", target.alias("target_date"), "attempt", "state")
 
 
