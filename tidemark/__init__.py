@@ -18,5 +18,3 @@ Subpackages:
 * ``streaming`` - Structured Streaming versions of ingest, fact updates and
   quality monitoring.
 """
-
-__all__ = ["schema"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,8 +47,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-
-def read_parquet_or_none(spark: SparkSession, path: str, merge_schema: bool = True):
+def read_parquet_or_none(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame | None:
     """Read a Parquet table, or return None when nothing is stored there yet."""
     from pyspark.errors import AnalysisException
 
