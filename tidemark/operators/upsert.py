@@ -96,8 +96,14 @@ def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def overwrite(df: DataFrame, path: str, keys: Sequence[str] = ("id",), date_col: str = DATE_COL) -> None:
-    """Replace the whole table."""
-    _clustered(with_partition(df, date_col), keys).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
+    """Replace the whole table.
+
+    The rows are checkpointed first: range clustering samples its input
+    before the write reads it, and without the cut both would recompute the
+    rows from their sources.
+    """
+    rows = with_partition(df, date_col).checkpoint()
+    _clustered(rows, keys).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
 
 
 def append(df: DataFrame, path: str, date_col: str | None = DATE_COL) -> None:
