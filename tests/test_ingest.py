@@ -9,6 +9,7 @@ from oracle import assert_same, duck
 from tidemark.plans import check_sql, ingest
 from tidemark.schema import RAW_COLUMNS, RESPONSE_SCHEMA
 from tidemark.session import new_work_dir
+from tidemark.sources import raw as rawio
 from tidemark.sources import responses as resp
 from tidemark.sources import tables
 
@@ -137,3 +138,16 @@ def test_ingest_all_resumes_without_loading_twice(spark, sf0001):
     per_date = resumed.groupBy("report_date").agg(F.countDistinct("load_id").alias("n"))
     assert per_date.where("n <> 1").count() == 0
     assert resumed.select("load_id").distinct().count() == resumed.select("report_date").distinct().count()
+
+
+def test_rerunning_a_day_appends_again_with_a_new_load(spark, sf001):
+    registry = tables.coin_registry(spark, sf001)
+    responses = tables.api_responses(spark, sf001)
+    raw = tables.price_loads(spark, sf001)
+    path = new_work_dir(spark, "raw-rerun")
+    first = ingest.daily_ingest(spark, registry, responses, path, "2025-06-02", existing_raw=raw).collect()
+    second = ingest.daily_ingest(spark, registry, responses, path, "2025-06-02", existing_raw=raw).collect()
+    assert first and len(first) == len(second)
+    assert {r.load_id for r in first}.isdisjoint({r.load_id for r in second})
+    stored = rawio.read_raw(spark, path)
+    assert stored.count() == 2 * len(first)

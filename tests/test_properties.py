@@ -68,3 +68,10 @@ def test_in_order_arrival_gives_the_backfill(spark, sf0001):
     as_of = fact_as_of(ordered, landed_day_targets(ordered))
     assert_same(as_of, fact.backfill(fact.dedupe_latest(ordered, fact.FACT_INPUT)).toPandas(),
                 ["id", "report_date"], rel=1e-12)
+
+
+def test_newest_row_selection_combines_before_the_shuffle(spark, sf001):
+    plan = plan_text(fact.staged_prices(spark, sf001))
+    lines = plan.splitlines()
+    first_exchange = next(i for i, ln in enumerate(lines) if "Exchange" in ln)
+    assert any("partial_max" in ln for ln in lines[first_exchange:]), plan

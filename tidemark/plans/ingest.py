@@ -116,8 +116,9 @@ def daily_ingest(
 
     Every landed response of a tracked coin for that day is used (a retried
     request gives repeated rows); rejects go to the quarantine table. The
-    batch gets one new load id and ``loaded_at = run_time``; an empty batch
-    writes nothing. Returns the appended rows.
+    batch gets one load id above every id in ``existing_raw`` and in the
+    target table, and ``loaded_at = run_time``; an empty batch writes
+    nothing. Rerunning a day appends again. Returns the appended rows.
     """
     logical = dt.date.fromisoformat(str(logical_date))
     target = logical - dt.timedelta(days=1)
@@ -131,8 +132,8 @@ def daily_ingest(
     )
     if rejects.limit(1).count():
         up.append(rejects, quarantine_path or f"{raw_path.rstrip('/')}_quarantine")
-    known = existing_raw if existing_raw is not None else rawio.read_raw(spark, raw_path)
-    load_id = rawio.next_load_id(known)
+    known = [df for df in (existing_raw, rawio.read_raw(spark, raw_path)) if df is not None]
+    load_id = max([rawio.next_load_id(df) for df in known], default=1)
     accepted = resp.flatten_parsed(parsed.where(F.col("outcome") == resp.ACCEPTED), ["request_id"])
     batch = rawio.stamp_lineage(accepted, load_id, run_time)
     if rawio.append_load(spark, batch, raw_path) == 0:
