@@ -151,3 +151,40 @@ def test_search_results_are_reused_by_input_fingerprint(spark, sf0001):
     spark.createDataFrame([(3, 4, 3, 0.2)], "candidate_id int, n_trees int, max_depth int, "
                           "learning_rate double").write.mode("append").parquet(f"{folder}/search_grid.parquet")
     assert M.input_fingerprint(spark, folder) != fp
+
+
+def test_training_run_record_and_tables_agree(spark, sf0001):
+    grid = [M.Candidate(7, 5, 2, 0.1), M.Candidate(8, 10, 2, 0.1)]
+    out = new_work_dir(spark, "test-training")
+    run = M.train_direction_model(spark, sf0001, out, grid, enforce_gate=False)
+    rec = {(r.kind, r.name): r.value for r in run.record.collect()}
+    assert len(rec) == 10 and run.record.select("run_id").distinct().count() == 1
+    assert (int(rec[("param", "n_trees")]), int(rec[("param", "max_depth")]), float(rec[("param", "learning_rate")])) in {
+        (c.n_trees, c.max_depth, c.learning_rate) for c in grid
+    }
+    assert rec[("info", "feature_count")] == "23" and rec[("info", "features")].split(",") == MODEL_INPUTS
+    cm = {(r.actual, r.predicted): r.row_count for r in spark.read.parquet(f"{out}/confusion_matrix").collect()}
+    total = sum(cm.values())
+    assert float(rec[("metric", "accuracy")]) == pytest.approx((cm[(0, 0)] + cm[(1, 1)]) / total)
+    p, r = float(rec[("metric", "precision")]), float(rec[("metric", "recall")])
+    f1 = float(rec[("metric", "f1_score")])
+    assert f1 == pytest.approx(0.0 if p + r == 0 else 2 * p * r / (p + r))
+    assert all(0.0 <= float(rec[("metric", k)]) <= 1.0 for k in ("accuracy", "precision", "recall", "f1_score"))
+    assert spark.read.parquet(f"{out}/feature_importance").count() == 23
+    removed = spark.read.parquet(f"{out}/run_stats").first().removed_label_minus_one
+    feats = M.Trainer(spark, sf0001).features
+    assert removed == tr.labelled(feats).where("target_direction = -1").count()
+    assert PipelineModel.load(run.model_path).stages[-1].getNumTrees in (5, 10)
+
+
+def test_assembled_inputs(spark, sf0001):
+    from tidemark.schema import NUMERIC_FEATURES
+
+    t = M.Trainer(spark, sf0001)
+    x = M.assembled_inputs(t.train)
+    inputs = ["coin_index", *NUMERIC_FEATURES]
+    assert x.columns == ["coin_id", "report_date", *inputs, "target_direction"]
+    nulls = x.select([F.count_if(F.col(c).isNull()).alias(c) for c in inputs]).first()
+    assert all(v == 0 for v in nulls)
+    seen = {r.coin_id: int(r.coin_index) for r in x.select("coin_id", "coin_index").distinct().collect()}
+    assert [seen[c] for c in sorted(seen)] == list(range(len(seen)))

@@ -116,17 +116,14 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("coin_id
 
 
 def assembled_inputs(train_rows: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """The model's 23 inputs as it sees them: coin index and NULL-filled numerics,
-    with preprocessing fitted on ``train_rows`` and applied to ``rows``."""
+    """The model's 23 inputs as it sees them: the coin's category index
+    (``coin_index``) and the 22 numerics with NULLs filled, preprocessing
+    fitted on ``train_rows`` and applied to ``rows``."""
     stages, _ = preprocessing(train_rows)
     out = PipelineModel(stages).transform(rows if rows is not None else train_rows)
     values = vector_to_array("features")
-    return out.select(
-        "coin_id",
-        "report_date",
-        *[values[i].alias(name) for i, name in enumerate(MODEL_INPUTS)],
-        F.col(LABEL),
-    )
+    names = ["coin_index"] + NUMERIC_FEATURES
+    return out.select("coin_id", "report_date", *[values[i].alias(n) for i, n in enumerate(names)], F.col(LABEL))
 
 
 def _truncated_accuracies(model, data: DataFrame, counts: Sequence[int]) -> dict[int, float]:
