@@ -352,6 +352,8 @@ def train_boosted_trees_job(spark: SparkSession, data_dir: str, candidate: Candi
 
 
 _SEARCHED: dict[tuple, tuple[DataFrame, PipelineModel]] = {}
+# part of the stored search fingerprint: raise it whenever the search, the
+# preprocessing or the model settings change, so older results are not reused
 CACHE_VERSION = "1"
 
 
