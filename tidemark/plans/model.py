@@ -37,6 +37,7 @@ from tidemark.session import checkpoint_root, new_work_dir, read_parquet_or_none
 from tidemark.sources import tables
 
 SEED = 42
+MAX_CONCURRENT_FITS = 32
 RUN_NAME = "price_changes_direction"
 FILLED = {c: f"_in_{c}" for c in NUMERIC_FEATURES}
 
@@ -147,20 +148,24 @@ def grid_search(
     folded: DataFrame,
     candidates: Sequence[Candidate],
     n_folds: int = tr.N_FOLDS,
-    parallelism: int = 8,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Mean ``n_folds``-fold accuracy of every candidate; rank 1 is chosen.
 
     ``folded`` holds the training rows with a ``fold`` column. Each fold's
-    preprocessing is fitted on the rows outside the fold.
+    preprocessing is fitted on the rows outside the fold. Up to
+    ``parallelism`` fits (default: all of them, at most 32) run at once; a
+    boosted-tree fit waits on one small Spark job per tree level, so running
+    many together keeps the cores busy.
     """
     folded = folded.cache()
     groups: dict[tuple[int, float], list[Candidate]] = {}
     for c in candidates:
         groups.setdefault((c.max_depth, c.learning_rate), []).append(c)
     tasks = [(f, members) for f in range(n_folds) for members in groups.values()]
+    workers = max(1, min(len(tasks), parallelism or MAX_CONCURRENT_FITS))
     # concurrent fits share the cores: give each about cores / concurrent fits partitions
-    slots = max(1, spark.sparkContext.defaultParallelism // max(1, min(parallelism, len(tasks))))
+    slots = max(1, spark.sparkContext.defaultParallelism // workers)
 
     def prepare(f):
         fit_rows = folded.where(F.col("fold") != f)
@@ -174,7 +179,7 @@ def grid_search(
         x_fit.count()
         return f, (x_fit, x_eval, n_cat)
 
-    with cf.ThreadPoolExecutor(max_workers=min(parallelism, n_folds)) as pool:
+    with cf.ThreadPoolExecutor(max_workers=min(workers, n_folds)) as pool:
         prepared = dict(pool.map(prepare, range(n_folds)))
 
     def run(task):
@@ -185,7 +190,7 @@ def grid_search(
         acc = _truncated_accuracies(fitted, x_eval, sorted({m.n_trees for m in members}))
         return [(m.candidate_id, f, acc[m.n_trees]) for m in members]
 
-    with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with cf.ThreadPoolExecutor(max_workers=workers) as pool:
         scores = [s for batch in pool.map(run, tasks) for s in batch]
     for x_fit, x_eval, _ in prepared.values():
         x_fit.unpersist()
@@ -270,7 +275,9 @@ class TrainingRun:
 class Trainer:
     """The training steps over one data folder, each step computed once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, parallelism: int = 8, features: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, parallelism: int | None = None, features: DataFrame | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.parallelism = parallelism
@@ -301,7 +308,7 @@ def train_direction_model(
     out_dir: str,
     candidates: Sequence[Candidate] | None = None,
     enforce_gate: bool = True,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     features: DataFrame | None = None,
     reuse_search: bool = False,
 ) -> TrainingRun:
