@@ -129,6 +129,8 @@ def test_feature_windows_share_one_exchange(spark, sf001):
     plan = plan_text(features.feature_table_job(spark, sf001))
     # one exchange for the dedupe aggregate, one for all per-coin windows
     assert plan.count("Exchange hashpartitioning") <= 2, plan
+    # two sorts inside the sort-based dedupe aggregate, one shared by every window
+    assert plan.count("Sort [") <= 3, plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 

@@ -75,3 +75,34 @@ def test_newest_row_selection_combines_before_the_shuffle(spark, sf001):
     lines = plan.splitlines()
     first_exchange = next(i for i, ln in enumerate(lines) if "Exchange" in ln)
     assert any("partial_max" in ln for ln in lines[first_exchange:]), plan
+
+
+def test_hot_coin_with_a_third_of_rows(spark, sf0001):
+    """One coin reloaded so often that it holds a third of the raw rows (made up for the test)."""
+    raw = tables.price_loads(spark, sf0001).where(F.col("id").isNotNull())
+    n = raw.count()
+    hot_days = raw.where(F.col("id") == F.lit(raw.first().id)).select("report_date").distinct().limit(40)
+    copies = max(1, (n // 2) // max(1, hot_days.count()))
+    reloads = (
+        raw.join(hot_days, "report_date", "left_semi")
+        .where(F.col("id") == F.lit(raw.first().id))
+        .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        .withColumn("loaded_at", F.col("loaded_at") + F.make_interval(secs=F.col("k").cast("int") + 1))
+        .withColumn("row_id", F.concat_ws("-", "row_id", F.col("k").cast("string")))
+        .withColumn("market_data__current_price__usd", F.col("market_data__current_price__usd") + F.col("k"))
+        .drop("k")
+    )
+    skewed = raw.unionByName(reloads).cache()
+    hot = skewed.where(F.col("id") == F.lit(raw.first().id)).count()
+    assert hot * 3 >= skewed.count()
+    got = fact.full_refresh(fact.dedupe_latest(skewed, fact.FACT_INPUT)).toPandas()
+    pdf = skewed.toPandas().sort_values(["loaded_at", "load_id", "row_id"])
+    newest = pdf.groupby(["id", "report_date"], as_index=False).tail(1).sort_values(["id", "report_date"])
+    newest["avg"] = (
+        newest.groupby("id")["market_data__current_price__usd"].transform(lambda s: s.rolling(7, min_periods=1).mean())
+    )
+    expected = {(r.id, r.report_date): r.avg for r in newest.itertuples()}
+    assert len(got) == len(expected)
+    for r in got.itertuples():
+        e = expected[(r.id, r.report_date)]
+        assert (e != e and r.price_moving_avg_7d != r.price_moving_avg_7d) or abs(r.price_moving_avg_7d - e) <= 1e-9 * max(1.0, abs(e))
