@@ -21,7 +21,7 @@ from tidemark.functions.columns import date_lit
 from tidemark.operators import upsert as up
 from tidemark.operators.asof import fact_as_of
 from tidemark.operators.dedupe import dedupe_latest
-from tidemark.operators.windows import LOOKBACK_DAYS, capped_moving_average, moving_average
+from tidemark.operators.windows import DAY, LOOKBACK_DAYS, capped_moving_average, moving_average, with_day
 from tidemark.schema import AVG_SUFFIX, FACT_COLUMNS, FACT_KEY, MEASURES
 from tidemark.session import new_work_dir
 from tidemark.sources import tables
@@ -57,21 +57,28 @@ def incremental(staged: DataFrame, day: dt.date | str) -> DataFrame:
     return moving_average(window_rows, AVERAGES).where(F.col("report_date") == d).select(*FACT_COLUMNS)
 
 
-def backfill(staged: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+def backfill(
+    staged: DataFrame,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    keep_day: bool = False,
+) -> DataFrame:
     """What running ``incremental`` for every day from start to end gives, in one pass.
 
     Without bounds, every staged day is covered. With bounds, rows from
-    start - 7 days are read so the first days see their lookback.
+    start - 7 days are read so the first days see their lookback. With
+    ``keep_day`` the day-number column stays on the rows, so windows chained
+    after this one (the features) reuse its ordering instead of sorting again.
     """
     rows = _fact_input(staged)
     if start is not None:
         rows = rows.where(F.col("report_date") >= F.date_sub(date_lit(start), LOOKBACK_DAYS))
     if end is not None:
         rows = rows.where(F.col("report_date") <= date_lit(end))
-    out = capped_moving_average(rows, AVERAGES)
+    out = capped_moving_average(with_day(rows), AVERAGES)
     if start is not None:
         out = out.where(F.col("report_date") >= date_lit(start))
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *([DAY] if keep_day else []))
 
 
 FACT_SCHEMA = T.StructType(
@@ -157,7 +164,7 @@ def capped_vs_full(staged: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
 
     Both averages come from one windowed pass over the staged rows.
     """
-    rows = _fact_input(staged)
+    rows = with_day(_fact_input(staged))
     capped = capped_moving_average(rows, {f"_c_{x}": src for x, src in MEASURES.items()})
     both = moving_average(capped, {f"_f_{x}": src for x, src in MEASURES.items()})
     args = []

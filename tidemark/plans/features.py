@@ -10,20 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import direction_label, gain, loss, relative_change, rsi
-from tidemark.operators.windows import lags, rolling_mean_of, rolling_stddev
+from tidemark.operators.windows import DAY, lags, rolling_mean_of, rolling_stddev
 from tidemark.plans import fact as fact_plan
 from tidemark.schema import AVG_SUFFIX, FEATURE_COLUMNS, MEASURES
 
 SHORT = list(MEASURES)  # price, cap, volume
 
 
+def _day_of(df: DataFrame) -> list[str]:
+    return [DAY] if DAY in df.columns else []
+
+
 def feature_base(fact: DataFrame) -> DataFrame:
-    """Rename the fact to the model's vocabulary: coin_id, price, cap, volume."""
+    """Rename the fact to the model's vocabulary: coin_id, price, cap, volume.
+
+    A day-number column on the fact is carried along, so the feature windows
+    order by the same attribute as the fact's and need no new sort.
+    """
     return fact.select(
         F.col("id").alias("coin_id"),
         "report_date",
         *[F.col(src).alias(short) for short, src in MEASURES.items()],
         *[F.col(f"{x}{AVG_SUFFIX}") for x in SHORT],
+        *_day_of(fact),
     )
 
 
@@ -63,7 +72,7 @@ def feature_table(fact: DataFrame) -> DataFrame:
 
 def rsi_table(fact: DataFrame) -> DataFrame:
     """Per coin and day: 7-row mean gain and loss of the price and the simple RSI."""
-    scored = with_gain_loss(feature_base(fact).select("coin_id", "report_date", "price"))
+    scored = with_gain_loss(feature_base(fact).select("coin_id", "report_date", "price", *_day_of(fact)))
     return scored.select(
         "coin_id", "report_date", "avg_gain", "avg_loss", rsi("avg_gain", "avg_loss").alias("rsi_7d")
     )
@@ -71,8 +80,12 @@ def rsi_table(fact: DataFrame) -> DataFrame:
 
 def volatility(fact: DataFrame) -> DataFrame:
     """Trailing 7-row sample standard deviation of the price (left out of the features)."""
-    base = fact.select(F.col("id").alias("coin_id"), "report_date", F.col(MEASURES["price"]).alias("price"))
-    return rolling_stddev(base, "price", "volatility_7d", "coin_id")
+    base = fact.select(
+        F.col("id").alias("coin_id"), "report_date", F.col(MEASURES["price"]).alias("price"), *_day_of(fact)
+    )
+    return rolling_stddev(base, "price", "volatility_7d", "coin_id").select(
+        "coin_id", "report_date", "price", "volatility_7d"
+    )
 
 
 def latest_features(features: DataFrame) -> DataFrame:
@@ -107,7 +120,8 @@ def daily_move_quantiles(features: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def backfilled_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_plan.backfill(fact_plan.staged_fact_input(spark, data_dir))
+    """The day-by-day fact of every staged day, carrying its day number for the windows after it."""
+    return fact_plan.backfill(fact_plan.staged_fact_input(spark, data_dir), keep_day=True)
 
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +153,8 @@ def lag_features(fact: DataFrame) -> DataFrame:
 
 def lead_price(fact: DataFrame) -> DataFrame:
     """The next row's price of the coin (what the direction label compares with)."""
-    led = lags(feature_base(fact).select("coin_id", "report_date", "price"), {"lead_price": ("price", -1)}, "coin_id")
+    base = feature_base(fact).select("coin_id", "report_date", "price", *_day_of(fact))
+    led = lags(base, {"lead_price": ("price", -1)}, "coin_id")
     return led.select("coin_id", "report_date", "price", "lead_price")
 
 
