@@ -51,6 +51,7 @@ KEYS = {
     "check_not_null": ["rule_name"],
     "check_range": ["rule_name"],
     "check_expression": ["rule_name"],
+    "daily_gate_history": ["report_date", "rule_name"],
     "stream_fact_updates": ["id", "report_date"],
     "stream_quality_monitor": ["report_date", "rule_name"],
 }
