@@ -283,8 +283,10 @@ class Trainer:
         self.parallelism = parallelism
         feats = features if features is not None else feature_plan.feature_table_job(spark, data_dir)
         self.features = feats
-        # ranking reads the rows twice (per-day counts, then numbering): keep them once
-        self.training = tr.training_set(feats).cache()
+        # the ranking reads the rows twice (per-day counts, then numbering) and the
+        # run counts the -1 labels: keep the labelled rows once
+        self.labelled = tr.labelled(feats).cache()
+        self.training = tr.training_set(self.labelled)
         self.split = tr.chronological_split(self.training).checkpoint()
         self.train = self.split.where(F.col("split") == "train")
         self.test = self.split.where(F.col("split") == "test")
@@ -322,7 +324,7 @@ def train_direction_model(
     if enforce_gate:
         quality.require_gate(quality.quality_gate_job(spark, data_dir))
     t = Trainer(spark, data_dir, parallelism, features)
-    removed = tr.removed_unchanged(t.features).first()[0]
+    removed = tr.removed_unchanged(t.labelled).first()[0]
     if reuse_search and candidates is None and features is None:
         search, model = searched(spark, data_dir, t)
         chosen = chosen_candidate(search)
