@@ -106,3 +106,17 @@ def test_hot_coin_with_a_third_of_rows(spark, sf0001):
     for r in got.itertuples():
         e = expected[(r.id, r.report_date)]
         assert (e != e and r.price_moving_avg_7d != r.price_moving_avg_7d) or abs(r.price_moving_avg_7d - e) <= 1e-9 * max(1.0, abs(e))
+
+
+def test_positions_match_a_global_sort_with_a_crowded_day(spark):
+    from tidemark.operators.ranking import positions, with_prefix
+
+    # made-up rows: one day holds a third of them, coin ids share prefixes and include non-ASCII letters
+    rows = [(f"c{i % 97:02d}é{i}", dt.date(2025, 1, 1 + (i % 20)) if i % 3 else dt.date(2025, 1, 15)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "coin_id string, report_date date")
+    got = positions(with_prefix(df, "coin_id"), ["report_date", "_prefix"], ["coin_id"]).select(
+        "coin_id", "report_date", "position"
+    )
+    expected = sorted(rows, key=lambda r: (r[1], r[0].encode("utf-8")))
+    want = {(c, d): i + 1 for i, (c, d) in enumerate(expected)}
+    assert {(r.coin_id, r.report_date): r.position for r in got.collect()} == want

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import consecutive_block, positions
+from tidemark.operators.ranking import consecutive_block, positions, with_prefix
 from tidemark.plans import features as feature_plan
 from tidemark.schema import FEATURE_COLUMNS, LABEL
 
@@ -35,16 +35,20 @@ def removed_unchanged(features: DataFrame) -> DataFrame:
 
 def chronological_split(train_rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     """Order all rows by date, ties by coin id; the first floor(share * n) train, the rest test."""
-    ranked = positions(train_rows, "report_date", ["coin_id"], "position", total="_n")
+    ranked = positions(
+        with_prefix(train_rows, "coin_id"), ["report_date", "_prefix"], ["coin_id"], "position", total="_n"
+    )
     split = F.when(F.col("position") <= F.floor(F.col("_n") * F.lit(share)), F.lit("train")).otherwise(F.lit("test"))
-    return ranked.withColumn("split", split).drop("_n")
+    return ranked.withColumn("split", split).drop("_n", "_prefix")
 
 
 def stratified_folds(train_split: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Per label, cut the rows (in position order) into ``n_folds`` consecutive blocks."""
-    ranked = positions(train_split, "report_date", ["coin_id"], "_k", strata=[LABEL], total="_m")
+    ranked = positions(
+        with_prefix(train_split, "coin_id"), ["report_date", "_prefix"], ["coin_id"], "_k", strata=[LABEL], total="_m"
+    )
     fold = consecutive_block(F.col("_k") - 1, F.col("_m"), n_folds)
-    return ranked.withColumn("fold", fold).drop("_k", "_m")
+    return ranked.withColumn("fold", fold).drop("_k", "_m", "_prefix")
 
 
 def category_index(train_rows: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def category_index(train_rows: DataFrame) -> DataFrame:
     Ids are bucketed by their first two characters (a prefix orders like the
     whole string), so the ranking never gathers every id in one task.
     """
-    ids = train_rows.select("coin_id").distinct().withColumn("_prefix", F.substring("coin_id", 1, 2))
+    ids = with_prefix(train_rows.select("coin_id").distinct(), "coin_id")
     ranked = positions(ids, "_prefix", ["coin_id"], "_p")
     return ranked.select("coin_id", (F.col("_p") - 1).cast("int").alias("coin_index"))
 
