@@ -1,8 +1,9 @@
 """The daily fact schedule as a stream over raw rows.
 
-Each micro-batch first lands its rows in a "received" table (one folder per
-batch id, overwritten on replay), then recomputes every report date D that
-the batch touched, as of T_D = the latest load time of any received row
+Each micro-batch first lands its rows in a "received" table, partitioned by
+month and batch id (a replayed batch overwrites only its own partitions),
+then reads back just the months around its days and recomputes every report
+date D that the batch touched, as of T_D = the latest load time of any received row
 dated D, and upserts those fact rows. Later days are not recomputed.
 Because each day only uses rows loaded at or before its own T_D, where the
 micro-batch boundaries fall does not change the result, and replaying a
@@ -11,6 +12,8 @@ batch after a restart rewrites the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +26,26 @@ from tidemark.sources import tables
 
 
 def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, received_path: str, fact_path: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{received_path.rstrip('/')}/batch={batch_id}")
-    received = spark.read.schema(RAW_SCHEMA).parquet(received_path)
-    landed = spark.read.schema(RAW_SCHEMA).parquet(f"{received_path.rstrip('/')}/batch={batch_id}")
-    days = landed.select("report_date").distinct()
-    targets = landed_day_targets(received.join(days, "report_date", "left_semi"))
-    near = days.select(
-        F.explode(F.sequence(F.date_sub("report_date", LOOKBACK_DAYS), F.col("report_date"))).alias("report_date")
-    ).distinct()
-    rows = fact_as_of(received.join(near, "report_date", "left_semi"), targets)
-    up.upsert(spark, rows, fact_path, FACT_KEY)
+    """Land one micro-batch, then recompute and upsert the days it touched."""
+    landed = up.with_partition(batch).withColumn("batch", F.lit(batch_id))
+    (
+        landed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(up.PARTITION_COL, "batch")
+        .parquet(received_path)
+    )
+    days = sorted(r[0] for r in batch.select("report_date").distinct().collect())  # calendar days: few
+    if not days:
+        return
+    near = sorted({d - dt.timedelta(days=k) for d in days for k in range(LOOKBACK_DAYS + 1)})
+    months = sorted({d.replace(day=1) for d in near})
+    received = (
+        spark.read.parquet(received_path)
+        .where(F.col(up.PARTITION_COL).isin(months) & F.col("report_date").isin(near))
+        .drop(up.PARTITION_COL, "batch")
+    )
+    targets = landed_day_targets(received.where(F.col("report_date").isin(days)))
+    up.upsert(spark, fact_as_of(received, targets), fact_path, FACT_KEY)
 
 
 def run_stream_fact_updates(
