@@ -12,8 +12,6 @@ batch after a restart rewrites the same rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +32,22 @@ def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, received_
         .partitionBy(up.PARTITION_COL, "batch")
         .parquet(received_path)
     )
-    days = sorted(r[0] for r in batch.select("report_date").distinct().collect())  # calendar days: few
-    if not days:
+    days = batch.select("report_date").distinct().cache()
+    near = days.select(
+        F.explode(F.sequence(F.date_sub("report_date", LOOKBACK_DAYS), F.col("report_date"))).alias("report_date")
+    ).distinct()
+    months = [r[0] for r in near.select(F.trunc("report_date", "month")).distinct().collect()]  # a few
+    if not months:
         return
-    near = sorted({d - dt.timedelta(days=k) for d in days for k in range(LOOKBACK_DAYS + 1)})
-    months = sorted({d.replace(day=1) for d in near})
     received = (
         spark.read.parquet(received_path)
-        .where(F.col(up.PARTITION_COL).isin(months) & F.col("report_date").isin(near))
+        .where(F.col(up.PARTITION_COL).isin(months))
         .drop(up.PARTITION_COL, "batch")
+        .join(near, "report_date", "left_semi")
     )
-    targets = landed_day_targets(received.where(F.col("report_date").isin(days)))
+    targets = landed_day_targets(received.join(days, "report_date", "left_semi"))
     up.upsert(spark, fact_as_of(received, targets), fact_path, FACT_KEY)
+    days.unpersist()
 
 
 def run_stream_fact_updates(
