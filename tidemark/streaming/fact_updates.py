@@ -38,6 +38,7 @@ def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, received_
     ).distinct()
     months = [r[0] for r in near.select(F.trunc("report_date", "month")).distinct().collect()]  # a few
     if not months:
+        days.unpersist()
         return
     received = (
         spark.read.parquet(received_path)
