@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tidemark.operators import boosting
 from tidemark.operators.ranking import consecutive_block
 from tidemark.plans import model as M
 from tidemark.plans import training as tr
@@ -86,26 +87,24 @@ def test_planted_signal_is_learned(spark, planted):
     assert out.where((F.col("prediction") == 1) != (F.col("probability_up") > 0.5)).count() == 0
 
 
-def test_truncated_ensembles_equal_shorter_fits(spark, planted):
-    train = planted.where("split = 'train'")
-    stages, n_cat = M.preprocessing(train)
-    pre = PipelineModel(stages)
-    x = pre.transform(M.with_label(train)).select("features", "label").cache()
-    c8, c4 = M.Candidate(1, 8, 3, 0.2), M.Candidate(2, 4, 3, 0.2)
-    long_fit = M.classifier(c8, n_cat).fit(x)
-    short_fit = M.classifier(c4, n_cat).fit(x)
-    strip = lambda t: t.toDebugString.split("\n", 1)[1]  # the first line names the model uid
-    assert [strip(t) for t in long_fit.trees[:4]] == [strip(t) for t in short_fit.trees]
-    direct = short_fit.transform(x).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    assert M._truncated_accuracies(long_fit, x, [4])[4] == pytest.approx(direct, abs=1e-12)
+def test_truncated_ensembles_equal_shorter_fits():
+    rng = np.random.default_rng(0)
+    inputs = rng.standard_normal((800, 5))
+    inputs[::7, 2] = np.nan
+    label = (inputs[:, 0] + 0.3 * rng.standard_normal(800) > 0).astype(float)
+    codes = boosting.binned(inputs, boosting.bin_edges(inputs))
+    long_fit, short_fit = boosting.fit_trees(codes, label, 8, 3, 0.2), boosting.fit_trees(codes, label, 4, 3, 0.2)
+    assert (long_fit.feature[:4] == short_fit.feature).all() and (long_fit.value[:4] == short_fit.value).all()
+    direct = ((short_fit.probability(codes) > 0.5) == label).mean()
+    assert boosting.staged_accuracy(long_fit, codes, label, [4])[4] == direct > 0.85
 
 
 def test_model_roundtrip_unseen_coins_and_importance(spark, planted):
     train = planted.where("split = 'train'")
     model = M.fit_model(train, M.Candidate(1, 10, 3, 0.1))
     path = new_work_dir(spark, "test-model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    model.save(spark, path)
+    loaded = M.DirectionModel.load(spark, path)
     rows = planted.where("split = 'test'").withColumn(
         "coin_id", F.when(F.col("position") % 2 == 0, F.lit("never-seen-coin")).otherwise(F.col("coin_id"))
     ).withColumn("price_diff_7d", F.lit(None).cast("double"))
@@ -113,9 +112,9 @@ def test_model_roundtrip_unseen_coins_and_importance(spark, planted):
     after = M.score(loaded, rows).collect()
     assert before == after
     assert all(r.prediction in (0, 1) and 0.0 <= r.probability_up <= 1.0 for r in after)
-    imp = M.feature_importance(spark, model, path).collect()
+    imp = M.feature_importance(spark, model).collect()
     assert sorted(r.feature for r in imp) == sorted(MODEL_INPUTS)
-    internal = sum((t.numNodes - 1) // 2 for t in M.gbt_stage(model).trees)
+    internal = (model.trees.feature >= 0).sum()
     assert sum(r.splits for r in imp) == internal
     assert sum(r.gain_share for r in imp) == pytest.approx(1.0)
     assert sorted(r.rank for r in imp) == list(range(1, 24))
@@ -124,7 +123,7 @@ def test_model_roundtrip_unseen_coins_and_importance(spark, planted):
 def test_grid_search_chooses_one(spark, planted):
     folded = tr.stratified_folds(planted.where("split = 'train'"))
     grid = [M.Candidate(1, 4, 2, 0.1), M.Candidate(2, 8, 2, 0.1), M.Candidate(3, 4, 3, 0.3)]
-    res = M.grid_search(spark, folded, grid, parallelism=4).collect()
+    res = M.grid_search(spark, folded, grid).collect()
     assert len(res) == 3 and sum(r.chosen for r in res) == 1
     for r in res:
         assert len(r.fold_accuracy) == 5 and all(0.0 <= a <= 1.0 for a in r.fold_accuracy)
@@ -133,24 +132,19 @@ def test_grid_search_chooses_one(spark, planted):
     assert [r for r in res if r.chosen][0].candidate_id == best.candidate_id
 
 
-def test_search_results_are_reused_by_input_fingerprint(spark, sf0001):
-    from tidemark.sources import tables
+def test_coins_are_indexed_over_all_training_rows(spark):
+    """A coin that appears only in the test rows has the same index for the model."""
+    rows = feature_rows(spark, 20).unionByName(feature_rows(spark, 3, dt.date(2026, 1, 1)).withColumn("coin_id", F.lit("0-late")))
+    t = M.Trainer(spark, "", rows.withColumn("lag_price_7d", F.lit(1.0)))
+    assert t.train.where("coin_id = '0-late'").count() == 0
+    index = {r.coin_id: r.coin_index for r in tr.category_index(t.training).collect()}
+    assert t.refit(M.Candidate(1, 2, 2, 0.1)).coins == sorted(index, key=index.get) == ["0-late", "a"]
+
 
-    folder = new_work_dir(spark, "test-data")
-    tables.price_loads(spark, sf0001).write.parquet(f"{folder}/price_loads.parquet")
-    spark.createDataFrame([(1, 4, 2, 0.1), (2, 6, 2, 0.1)], "candidate_id int, n_trees int, max_depth int, "
-                          "learning_rate double").write.parquet(f"{folder}/search_grid.parquet")
-    t = M.Trainer(spark, folder)
-    first_search, first_model = M.searched(spark, folder, t)
-    M._SEARCHED.clear()
-    again_search, again_model = M.searched(spark, folder, t)
-    assert sorted(map(tuple, first_search.collect())) == sorted(map(tuple, again_search.collect()))
-    assert M.score(first_model, t.test).collect() == M.score(again_model, t.test).collect()
-    fp = M.input_fingerprint(spark, folder)
-    assert fp == M.input_fingerprint(spark, folder)
-    spark.createDataFrame([(3, 4, 3, 0.2)], "candidate_id int, n_trees int, max_depth int, "
-                          "learning_rate double").write.mode("append").parquet(f"{folder}/search_grid.parquet")
-    assert M.input_fingerprint(spark, folder) != fp
+def test_run_log_keeps_earlier_runs(spark, sf0001):
+    out = new_work_dir(spark, "test-log")
+    assert M.run_log_job(spark, sf0001, out).count() == 10
+    assert M.run_log_job(spark, sf0001, out).count() == 20
 
 
 def test_training_run_record_and_tables_agree(spark, sf0001):
@@ -174,7 +168,7 @@ def test_training_run_record_and_tables_agree(spark, sf0001):
     removed = spark.read.parquet(f"{out}/run_stats").first().removed_label_minus_one
     feats = M.Trainer(spark, sf0001).features
     assert removed == tr.labelled(feats).where("target_direction = -1").count()
-    assert PipelineModel.load(run.model_path).stages[-1].getNumTrees in (5, 10)
+    assert len(M.DirectionModel.load(spark, run.model_path).trees.value) in (5, 10)
 
 
 def test_assembled_inputs(spark, sf0001):

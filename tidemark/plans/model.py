@@ -1,45 +1,39 @@
-"""The next-day direction model: gradient-boosted trees on Spark ML.
-
-Inputs are the coin (a category, indexed in ascending text order of the
-training coins; an unseen coin gets the one extra index) and the 22 numeric
-features. NULL inputs are filled with the training rows' medians inside the
-saved pipeline, so scoring applies exactly the preprocessing the model was
-fitted with.
-
-Grid search scores every candidate by mean five-fold accuracy. Boosting is
-sequential and, without subsampling, deterministic, so the first k trees of
-an n-tree fit are the k-tree model with the same depth and learning rate.
-Candidates that differ only in their tree count therefore share one fit per
-fold, scored at each count by summing the first k trees' outputs. Fits run
-concurrently from a thread pool; each is an ordinary distributed Spark job.
+"""The next-day direction model: gradient-boosted trees over the feature table.
+
+Inputs are the coin (a category, indexed in ascending text order over all
+training rows; an unseen coin gets the one extra index) and the 22 numeric
+features, which may be NULL.
+
+A fit works on at most ``MAX_FIT_ROWS`` labelled rows, drawn by a hash over all
+dates; everything else, such as scoring, covers every row. Those rows are
+binned once and sent to the workers, and every (fold, depth, learning rate) of
+the grid search is one Spark task. Boosting is sequential and deterministic, so
+the first k trees of a fit are the k-tree model: candidates that differ only in
+their number of trees share one fit per fold.
 """
 
 from __future__ import annotations
 
-import concurrent.futures as cf
-import hashlib
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.boosting import Trees, bin_edges, binned, fit_trees, staged_accuracy
 from tidemark.plans import features as feature_plan
 from tidemark.plans import quality
 from tidemark.plans import training as tr
 from tidemark.schema import LABEL, MODEL_INPUTS, NUMERIC_FEATURES
-from tidemark.session import checkpoint_root, new_work_dir, read_parquet_or_none
+from tidemark.session import new_work_dir
 from tidemark.sources import tables
 
-SEED = 42
-MAX_CONCURRENT_FITS = 32
+MAX_FIT_ROWS = 200_000
 RUN_NAME = "price_changes_direction"
-FILLED = {c: f"_in_{c}" for c in NUMERIC_FEATURES}
 
 
 @dataclass(frozen=True)
@@ -61,148 +55,123 @@ def load_candidates(grid: DataFrame) -> list[Candidate]:
     ]
 
 
-def with_label(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("label", F.col(LABEL).cast("double"))
+@dataclass
+class DirectionModel:
+    """Fitted trees with what turns a feature row into their inputs."""
 
+    coins: list[str]
+    edges: list[np.ndarray]
+    trees: Trees
 
-def preprocessing(train_rows: DataFrame) -> tuple[list, int]:
-    """Fitted preprocessing stages and the number of coin categories.
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder as two small tables."""
+        t = self.trees
+        about = json.dumps({"coins": self.coins, "edges": [e.tolist() for e in self.edges], "base": t.base})
+        spark.createDataFrame([(about,)], "about string").write.parquet(f"{path}/inputs")
+        rows = [
+            (i, *(column.astype(kind).tolist() for column, kind in zip(row, (int, int, float, float))))
+            for i, row in enumerate(zip(t.feature, t.cut, t.gain, t.value))
+        ]
+        spark.createDataFrame(rows, "tree int, feature array<int>, cut array<int>, gain array<double>, value array<double>").write.parquet(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DirectionModel:
+        about = json.loads(spark.read.parquet(f"{path}/inputs").first()[0])
+        rows = spark.read.parquet(f"{path}/trees").orderBy("tree").collect()
+        columns = [np.array([r[c] for r in rows], dtype=kind) for c, kind in zip(("feature", "cut", "gain", "value"), (np.int16, np.uint8, float, float))]
+        return cls(about["coins"], [np.array(e) for e in about["edges"]], Trees(about["base"], *columns))
+
+
+def training_coins(train_rows: DataFrame) -> list[str]:
+    """Coins in the order of their category index."""
+    return [r.coin_id for r in tr.category_index(train_rows).orderBy("coin_index").collect()]
+
+
+def _inputs(rows: pd.DataFrame, coins: dict[str, int]) -> np.ndarray:
+    coin = rows["coin_id"].map(coins).fillna(len(coins)).to_numpy(dtype=np.float64)
+    return np.column_stack([coin, rows[NUMERIC_FEATURES].to_numpy(dtype=np.float64)])
 
-    Medians of the training rows come from one aggregate (22 numbers reach
-    the driver); a column with no values at all is filled with 0.
-    """
-    indexer = StringIndexer(
-        inputCol="coin_id", outputCol="coin_index", stringOrderType="alphabetAsc", handleInvalid="keep"
-    ).fit(train_rows)
-    med = train_rows.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in NUMERIC_FEATURES]).first()
-    fills = ", ".join(
-        f"coalesce(`{c}`, CAST({repr(float(med[c]) if med[c] is not None else 0.0)} AS DOUBLE)) AS `{FILLED[c]}`"
-        for c in NUMERIC_FEATURES
-    )
-    impute = SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__")
-    assemble = VectorAssembler(
-        inputCols=["coin_index"] + [FILLED[c] for c in NUMERIC_FEATURES], outputCol="features", handleInvalid="keep"
-    )
-    return [indexer, impute, assemble], len(indexer.labelsArray[0])
-
-
-def classifier(c: Candidate, n_categories: int) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        maxIter=c.n_trees,
-        maxDepth=c.max_depth,
-        stepSize=c.learning_rate,
-        seed=SEED,
-        maxBins=max(32, n_categories + 1),
-    )
 
+def fit_sample(rows: DataFrame, keep: Sequence[str] = (), max_rows: int = MAX_FIT_ROWS) -> pd.DataFrame:
+    """At most ``max_rows`` labelled rows, drawn by hash over all coins and dates, in date order."""
+    drawn = rows.orderBy(F.xxhash64("coin_id", "report_date"), "coin_id", "report_date").limit(max_rows)
+    return drawn.select("coin_id", "report_date", *NUMERIC_FEATURES, LABEL, *keep).toPandas().sort_values(["report_date", "coin_id"])
 
-def fit_model(train_rows: DataFrame, c: Candidate = DEFAULT_CANDIDATE) -> PipelineModel:
-    """Preprocessing and boosted trees fitted on ``train_rows``, as one pipeline."""
-    train_rows = train_rows.cache()
-    stages, n_cat = preprocessing(train_rows)
-    return Pipeline(stages=stages + [classifier(c, n_cat)]).fit(with_label(train_rows))
 
+def fit_model(train_rows: DataFrame, c: Candidate = DEFAULT_CANDIDATE, coins: list[str] | None = None, max_rows: int = MAX_FIT_ROWS) -> DirectionModel:
+    """Boosted trees fitted on ``train_rows``; ``coins`` defaults to the coins of these rows."""
+    coins = training_coins(train_rows) if coins is None else coins
+    sample = fit_sample(train_rows, max_rows=max_rows)
+    inputs = _inputs(sample, {coin: i for i, coin in enumerate(coins)})
+    edges = bin_edges(inputs)
+    trees = fit_trees(binned(inputs, edges), sample[LABEL].to_numpy(dtype=np.float64), c.n_trees, c.max_depth, c.learning_rate)
+    return DirectionModel(coins, edges, trees)
 
-def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("coin_id", "report_date", LABEL)) -> DataFrame:
+
+def score(model: DirectionModel, rows: DataFrame, keep: Sequence[str] = ("coin_id", "report_date", LABEL)) -> DataFrame:
     """Rows with ``prediction`` (1 exactly when probability_up > 0.5) and ``probability_up``."""
-    out = model.transform(with_label(rows) if LABEL in rows.columns else rows.withColumn("label", F.lit(0.0)))
-    prob = vector_to_array("probability")[1]
-    return out.select(
-        *[c for c in keep if c in rows.columns],
-        (prob > 0.5).cast("int").alias("prediction"),
-        prob.alias("probability_up"),
-    )
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def probability(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        m = shared.value
+        coins = {coin: i for i, coin in enumerate(m.coins)}
+        for batch in batches:
+            yield pd.Series(m.trees.probability(binned(_inputs(batch, coins), m.edges)))
 
+    out = rows.withColumn("probability_up", probability(F.struct("coin_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES])))
+    return out.select(*[c for c in keep if c in rows.columns], (F.col("probability_up") > 0.5).cast("int").alias("prediction"), "probability_up")
 
-def assembled_inputs(train_rows: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """The model's 23 inputs as it sees them: the coin's category index
-    (``coin_index``) and the 22 numerics with NULLs filled, preprocessing
-    fitted on ``train_rows`` and applied to ``rows``."""
-    stages, _ = preprocessing(train_rows)
-    out = PipelineModel(stages).transform(rows if rows is not None else train_rows)
-    values = vector_to_array("features")
-    names = ["coin_index"] + NUMERIC_FEATURES
-    return out.select("coin_id", "report_date", *[values[i].alias(n) for i, n in enumerate(names)], F.col(LABEL))
-
-
-def _truncated_accuracies(model, data: DataFrame, counts: Sequence[int]) -> dict[int, float]:
-    """Accuracy of the ensembles made of the first k trees, for each k in ``counts``."""
-    trees = model.trees
-    weights = model.treeWeights
-    scored = data
-    for i, tree in enumerate(trees[: max(counts)]):
-        scored = tree.setPredictionCol(f"_t{i}").transform(scored)
-    aggs = []
-    for k in counts:
-        margin = sum((F.col(f"_t{i}") * F.lit(weights[i]) for i in range(k)), F.lit(0.0))
-        hit = F.when(margin > 0, 1.0).otherwise(0.0) == F.col("label")
-        aggs.append(F.avg(hit.cast("double")).alias(f"k{k}"))
-    row = scored.agg(*aggs).first()
-    return {k: float(row[f"k{k}"]) if row[f"k{k}"] is not None else 0.0 for k in counts}
+
+def assembled_inputs(train_rows: DataFrame, rows: DataFrame | None = None, all_rows: DataFrame | None = None) -> DataFrame:
+    """The 23 inputs as numbers: the coin's category index (``coin_index``, from
+    ``all_rows`` or else ``train_rows``) and the 22 numerics with NULLs filled by
+    the medians of ``train_rows``."""
+    index = tr.category_index(train_rows if all_rows is None else all_rows)
+    medians = train_rows.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in NUMERIC_FEATURES]).first()
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c] or 0.0))).alias(c) for c in NUMERIC_FEATURES]
+    unseen = F.lit(index.count())
+    out = (train_rows if rows is None else rows).join(index, "coin_id", "left")
+    return out.select("coin_id", "report_date", F.coalesce("coin_index", unseen).cast("double").alias("coin_index"), *filled, F.col(LABEL))
 
 
 def grid_search(
-    spark: SparkSession,
-    folded: DataFrame,
-    candidates: Sequence[Candidate],
-    n_folds: int = tr.N_FOLDS,
-    parallelism: int | None = None,
+    spark: SparkSession, folded: DataFrame, candidates: Sequence[Candidate], n_folds: int = tr.N_FOLDS,
+    coins: list[str] | None = None, max_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Mean ``n_folds``-fold accuracy of every candidate; rank 1 is chosen.
 
-    ``folded`` holds the training rows with a ``fold`` column. Each fold's
-    preprocessing is fitted on the rows outside the fold. Up to
-    ``parallelism`` fits (default: all of them, at most 32) run at once; a
-    boosted-tree fit waits on one small Spark job per tree level, so running
-    many together keeps the cores busy.
+    ``folded`` holds the training rows with a ``fold`` column.
     """
-    folded = folded.cache()
-    groups: dict[tuple[int, float], list[Candidate]] = {}
+    coins = training_coins(folded) if coins is None else coins
+    sample = fit_sample(folded, ["fold"], max_rows)
+    inputs = _inputs(sample, {coin: i for i, coin in enumerate(coins)})
+    codes, label, fold = binned(inputs, bin_edges(inputs)), sample[LABEL].to_numpy(dtype=np.float64), sample["fold"].to_numpy()
+    shared = spark.sparkContext.broadcast((codes, label, fold))
+    settings: dict[tuple[int, float], set[int]] = {}
     for c in candidates:
-        groups.setdefault((c.max_depth, c.learning_rate), []).append(c)
-    tasks = [(f, members) for f in range(n_folds) for members in groups.values()]
-    workers = max(1, min(len(tasks), parallelism or MAX_CONCURRENT_FITS))
-    # concurrent fits share the cores: give each about cores / concurrent fits partitions
-    slots = max(1, spark.sparkContext.defaultParallelism // workers)
-
-    def prepare(f):
-        fit_rows = folded.where(F.col("fold") != f)
-        stages, n_cat = preprocessing(fit_rows)
-        pre = PipelineModel(stages)
-        x_fit = pre.transform(with_label(fit_rows)).select("features", "label")
-        if x_fit.rdd.getNumPartitions() > slots:
-            x_fit = x_fit.coalesce(slots)
-        x_eval = pre.transform(with_label(folded.where(F.col("fold") == f))).select("features", "label")
-        x_fit, x_eval = x_fit.cache(), x_eval.cache()
-        x_fit.count()
-        return f, (x_fit, x_eval, n_cat)
-
-    with cf.ThreadPoolExecutor(max_workers=min(workers, n_folds)) as pool:
-        prepared = dict(pool.map(prepare, range(n_folds)))
-
-    def run(task):
-        f, members = task
-        x_fit, x_eval, n_cat = prepared[f]
-        widest = max(members, key=lambda m: m.n_trees)
-        fitted = classifier(widest, n_cat).fit(x_fit)
-        acc = _truncated_accuracies(fitted, x_eval, sorted({m.n_trees for m in members}))
-        return [(m.candidate_id, f, acc[m.n_trees]) for m in members]
-
-    with cf.ThreadPoolExecutor(max_workers=workers) as pool:
-        scores = [s for batch in pool.map(run, tasks) for s in batch]
-    for x_fit, x_eval, _ in prepared.values():
-        x_fit.unpersist()
-        x_eval.unpersist()
-    by_id: dict[int, list[float]] = {}
-    for cid, f, acc in sorted(scores, key=lambda s: (s[0], s[1])):
-        by_id.setdefault(cid, []).append(acc)
-    rows = [
-        (c.candidate_id, c.n_trees, c.max_depth, c.learning_rate, by_id[c.candidate_id],
-         sum(by_id[c.candidate_id]) / n_folds)
-        for c in candidates
-    ]
+        settings.setdefault((c.max_depth, c.learning_rate), set()).add(c.n_trees)
+    tasks = [(f, depth, rate, sorted(counts)) for (depth, rate), counts in sorted(settings.items(), reverse=True) for f in range(n_folds)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes, label, fold = shared.value
+        for batch in batches:
+            for task in batch.itertuples(index=False):
+                rest = fold != task.fold
+                trees = fit_trees(codes[rest], label[rest], max(task.counts), task.max_depth, task.learning_rate)
+                found = staged_accuracy(trees, codes[~rest], label[~rest], list(task.counts))
+                yield pd.DataFrame({
+                    "fold": task.fold, "max_depth": task.max_depth, "learning_rate": task.learning_rate,
+                    "n_trees": list(found), "accuracy": list(found.values()),
+                })
+
+    fits = spark.createDataFrame(tasks, "fold int, max_depth int, learning_rate double, counts array<int>").repartition(len(tasks))
+    scores = fits.mapInPandas(run, "fold int, max_depth int, learning_rate double, n_trees int, accuracy double").collect()
+    by_fold = {(r.n_trees, r.max_depth, r.learning_rate, r.fold): r.accuracy for r in scores}
+    rows = []
+    for c in candidates:
+        each = [by_fold[c.n_trees, c.max_depth, c.learning_rate, f] for f in range(n_folds)]
+        rows.append((c.candidate_id, c.n_trees, c.max_depth, c.learning_rate, each, sum(each) / n_folds))
     table = spark.createDataFrame(
         rows,
         "candidate_id int, n_trees int, max_depth int, learning_rate double, "
@@ -217,29 +186,15 @@ def chosen_candidate(results: DataFrame) -> Candidate:
     return Candidate(r.candidate_id, r.n_trees, r.max_depth, r.learning_rate)
 
 
-def gbt_stage(model: PipelineModel):
-    return model.stages[-1]
-
-
-def feature_importance(spark: SparkSession, model: PipelineModel, model_path: str) -> DataFrame:
-    """Split counts and gain shares of the 23 inputs, read from the saved model's node table."""
-    gbt = gbt_stage(model)
-    stage_dir = f"{model_path.rstrip('/')}/stages/{len(model.stages) - 1}_{gbt.uid}/data"
-    nodes = spark.read.parquet(stage_dir).select("nodeData.*")
-    internal = nodes.where(F.col("leftChild") != -1)
-    per_feature = internal.groupBy(F.col("split.featureIndex").alias("idx")).agg(
-        F.count(F.lit(1)).alias("splits"), F.sum(F.col("gain") * F.col("rawCount")).alias("_gain")
-    )
-    names = spark.createDataFrame(list(enumerate(MODEL_INPUTS)), "idx int, feature string")
-    total = Window.partitionBy()
-    joined = names.join(per_feature, "idx", "left").select(
-        "feature",
-        F.coalesce(F.col("splits"), F.lit(0)).cast("bigint").alias("splits"),
-        F.coalesce(F.col("_gain"), F.lit(0.0)).alias("_gain"),
-    )
-    share = F.when(F.sum("_gain").over(total) > 0, F.col("_gain") / F.sum("_gain").over(total)).otherwise(F.lit(0.0))
-    rank = F.row_number().over(Window.orderBy(F.desc("splits"), F.asc("feature"))).cast("int")
-    return joined.select("feature", "splits", share.alias("gain_share"), rank.alias("rank"))
+def feature_importance(spark: SparkSession, model: DirectionModel) -> DataFrame:
+    """Split counts and shares of the total split gain of the 23 inputs."""
+    t = model.trees
+    splits = np.bincount(t.feature[t.feature >= 0], minlength=len(MODEL_INPUTS))
+    gains = np.bincount(t.feature[t.feature >= 0], t.gain[t.feature >= 0], len(MODEL_INPUTS))
+    shares = gains / gains.sum() if gains.sum() > 0 else gains
+    order = sorted(range(len(MODEL_INPUTS)), key=lambda i: (-splits[i], MODEL_INPUTS[i]))
+    rows = [(MODEL_INPUTS[i], int(splits[i]), float(shares[i]), rank) for rank, i in enumerate(order, 1)]
+    return spark.createDataFrame(rows, "feature string, splits bigint, gain_share double, rank int")
 
 
 def run_record(run_id: str, chosen: Candidate, metrics_row) -> list[tuple[str, str, str, str]]:
@@ -266,7 +221,7 @@ class TrainingRun:
     run_id: str
     search: DataFrame
     chosen: Candidate
-    model: PipelineModel
+    model: DirectionModel
     model_path: str
     predictions: DataFrame
     record: DataFrame
@@ -275,18 +230,13 @@ class TrainingRun:
 class Trainer:
     """The training steps over one data folder, each step computed once."""
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, parallelism: int | None = None, features: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, features: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.parallelism = parallelism
-        feats = features if features is not None else feature_plan.feature_table_job(spark, data_dir)
-        self.features = feats
-        # the ranking reads the rows twice (per-day counts, then numbering) and the
-        # run counts the -1 labels: keep the labelled rows once
-        self.labelled = tr.labelled(feats).cache()
+        self.features = features if features is not None else feature_plan.feature_table_job(spark, data_dir)
+        self.labelled = tr.labelled(self.features).checkpoint()
         self.training = tr.training_set(self.labelled)
+        self.coins = training_coins(self.training)
         self.split = tr.chronological_split(self.training).checkpoint()
         self.train = self.split.where(F.col("split") == "train")
         self.test = self.split.where(F.col("split") == "test")
@@ -294,13 +244,16 @@ class Trainer:
     def search(self, candidates: Sequence[Candidate] | None = None) -> DataFrame:
         if candidates is None:
             candidates = load_candidates(tables.search_grid(self.spark, self.data_dir))
-        folded = tr.stratified_folds(self.train).checkpoint()
-        return grid_search(self.spark, folded, candidates, parallelism=self.parallelism).checkpoint()
+        return grid_search(self.spark, tr.stratified_folds(self.train), candidates, coins=self.coins)
+
+    def refit(self, chosen: Candidate) -> DirectionModel:
+        return fit_model(self.train, chosen, self.coins)
 
-    def refit(self, chosen: Candidate) -> PipelineModel:
-        return fit_model(self.train, chosen)
+    def searched_model(self) -> DirectionModel:
+        """The refit of the candidate that the search chooses."""
+        return self.refit(chosen_candidate(self.search()))
 
-    def predict_test(self, model: PipelineModel) -> DataFrame:
+    def predict_test(self, model: DirectionModel) -> DataFrame:
         return score(model, self.test)
 
 
@@ -310,43 +263,34 @@ def train_direction_model(
     out_dir: str,
     candidates: Sequence[Candidate] | None = None,
     enforce_gate: bool = True,
-    parallelism: int | None = None,
     features: DataFrame | None = None,
-    reuse_search: bool = False,
 ) -> TrainingRun:
     """The training job: gate, training rows, split, folds, search, refit, test
     metrics, confusion matrix, importance, run record and saved model.
 
     Stops with ``QualityGateFailed`` before anything is written when an
-    ``error`` rule fails. With ``reuse_search`` the application's earlier
-    search of the same data folder and candidates is used.
+    ``error`` rule fails. Tables below ``out_dir`` keep the rows of earlier
+    runs; each run saves its model in a folder of its own.
     """
     if enforce_gate:
         quality.require_gate(quality.quality_gate_job(spark, data_dir))
-    t = Trainer(spark, data_dir, parallelism, features)
+    t = Trainer(spark, data_dir, features)
     removed = tr.removed_unchanged(t.labelled).first()[0]
-    if reuse_search and candidates is None and features is None:
-        search, model = searched(spark, data_dir, t)
-        chosen = chosen_candidate(search)
-    else:
-        search = t.search(candidates)
-        chosen = chosen_candidate(search)
-        model = t.refit(chosen)
-    model_path = f"{out_dir.rstrip('/')}/model"
-    model.write().overwrite().save(model_path)
+    search = t.search(candidates)
+    chosen = chosen_candidate(search)
+    model = t.refit(chosen)
+    run_id = uuid.uuid4().hex
+    model_path = f"{out_dir.rstrip('/')}/models/{run_id}"
+    model.save(spark, model_path)
     predictions = t.predict_test(model).checkpoint()
     metrics = tr.classification_metrics(predictions).first()
-    run_id = uuid.uuid4().hex
     stamp = F.lit(run_id).alias("run_id")
     tr.confusion_matrix(predictions).select(stamp, "*").write.mode("append").parquet(f"{out_dir}/confusion_matrix")
-    feature_importance(spark, model, model_path).select(stamp, "*").write.mode("append").parquet(
-        f"{out_dir}/feature_importance"
-    )
-    spark.createDataFrame([(run_id, int(removed))], "run_id string, removed_label_minus_one bigint").write.mode(
-        "append"
-    ).parquet(f"{out_dir}/run_stats")
+    feature_importance(spark, model).select(stamp, "*").write.mode("append").parquet(f"{out_dir}/feature_importance")
+    stats = spark.createDataFrame([(run_id, int(removed))], "run_id string, removed_label_minus_one bigint")
+    stats.write.mode("append").parquet(f"{out_dir}/run_stats")
     record = spark.createDataFrame(run_record(run_id, chosen, metrics), RUN_LOG_SCHEMA)
-    record.write.mode("append").parquet(f"{out_dir}/run_log")
+    record.coalesce(1).write.mode("append").parquet(f"{out_dir}/run_log")
     written = spark.read.parquet(f"{out_dir}/run_log").where(F.col("run_id") == run_id)
     return TrainingRun(run_id, search, chosen, model, model_path, predictions, written)
 
@@ -360,121 +304,61 @@ def train_boosted_trees_job(spark: SparkSession, data_dir: str, candidate: Candi
     return t.predict_test(t.refit(candidate))
 
 
-_SEARCHED: dict[tuple, tuple[DataFrame, PipelineModel]] = {}
-# part of the stored search fingerprint: raise it whenever the search, the
-# preprocessing or the model settings change, so older results are not reused
-CACHE_VERSION = "1"
-
-
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A content hash of the raw table and the search candidates.
-
-    Each table is reduced to its row count and the sum of per-row 64-bit
-    hashes (summed as a 38-digit decimal, so it cannot overflow), which does
-    not depend on file or row order and costs one scan.
-    """
-    parts = [CACHE_VERSION]
-    for name in ("price_loads", "search_grid"):
-        df = tables.read_table(spark, data_dir, name)
-        row = df.agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
-        ).first()
-        parts.append(f"{name}:{row.n}:{row.h}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
-
-
-def searched(spark: SparkSession, data_dir: str, t: Trainer) -> tuple[DataFrame, PipelineModel]:
-    """The search table and the refit of the chosen candidate for a data folder.
-
-    The search and the refit are the costly steps. Their results are kept
-    below the shared checkpoint folder under a fingerprint of the input
-    tables (written last: a completion marker), so every job that needs the
-    chosen model, in this application or a later one, reuses them while the
-    inputs are unchanged. Within an application they are also kept in memory.
-    """
-    candidates = load_candidates(tables.search_grid(spark, data_dir))
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(candidates))
-    if key in _SEARCHED:
-        return _SEARCHED[key]
-    folder = f"{checkpoint_root(spark)}/tidemark/search-cache/{input_fingerprint(spark, data_dir)}"
-    if read_parquet_or_none(spark, f"{folder}/_complete", merge_schema=False) is not None:
-        result = (spark.read.parquet(f"{folder}/search"), PipelineModel.load(f"{folder}/model"))
-    else:
-        search = t.search(candidates)
-        model = t.refit(chosen_candidate(search))
-        search.write.mode("overwrite").parquet(f"{folder}/search")
-        model.write().overwrite().save(f"{folder}/model")
-        spark.createDataFrame([(data_dir,)], "data_dir string").write.mode("overwrite").parquet(f"{folder}/_complete")
-        result = (spark.read.parquet(f"{folder}/search"), model)
-    _SEARCHED[key] = result
-    return result
-
-
-def _searched_model(spark: SparkSession, data_dir: str) -> tuple[Trainer, PipelineModel]:
-    t = Trainer(spark, data_dir)
-    return t, searched(spark, data_dir, t)[1]
-
-
 def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every search candidate by five-fold accuracy, choose the best and refit it."""
-    return searched(spark, data_dir, Trainer(spark, data_dir))[0]
+    """Score every search candidate by five-fold accuracy, choose the best, refit and save it."""
+    t = Trainer(spark, data_dir)
+    search = t.search()
+    t.refit(chosen_candidate(search)).save(spark, new_work_dir(spark, "model"))
+    return search
 
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training rows as model inputs (coin index, medians filled in), vector unpacked."""
+    """The training rows as model inputs (coin index, medians filled in)."""
     t = Trainer(spark, data_dir)
-    return assembled_inputs(t.train)
+    return assembled_inputs(t.train, all_rows=t.training)
 
 
 def predict_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row predictions of the chosen, refitted model."""
-    t, model = _searched_model(spark, data_dir)
-    return t.predict_test(model)
+    t = Trainer(spark, data_dir)
+    return t.predict_test(t.searched_model())
 
 
 def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inputs of the chosen model ranked by split count."""
-    _, model = _searched_model(spark, data_dir)
-    path = new_work_dir(spark, "model")
-    model.write().overwrite().save(path)
-    return feature_importance(spark, model, path)
+    return feature_importance(spark, Trainer(spark, data_dir).searched_model())
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the chosen model, load it back and compare test predictions."""
-    t, model = _searched_model(spark, data_dir)
-    path = new_work_dir(spark, "model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    before = score(model, t.test).select(
-        "coin_id", "report_date", F.col("prediction").alias("prediction_before"),
-        F.col("probability_up").alias("probability_before"),
-    )
-    after = score(loaded, t.test).select(
-        "coin_id", "report_date", F.col("prediction").alias("prediction_after"),
-        F.col("probability_up").alias("probability_after"),
-    )
-    return before.join(after, ["coin_id", "report_date"]).select(
+    t = Trainer(spark, data_dir)
+    model, path = t.searched_model(), new_work_dir(spark, "model")
+    model.save(spark, path)
+
+    def named(m: DirectionModel, when: str) -> DataFrame:
+        return score(m, t.test).select(
+            "coin_id", "report_date", F.col("prediction").alias(f"prediction_{when}"), F.col("probability_up").alias(f"probability_{when}")
+        )
+
+    return named(model, "before").join(named(DirectionModel.load(spark, path), "after"), ["coin_id", "report_date"]).select(
         "coin_id", "report_date", "prediction_before", "prediction_after", "probability_before", "probability_after"
     )
 
 
-def run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One training run recorded as rows (the quality gate is not applied here)."""
-    out = new_work_dir(spark, "training")
-    return train_direction_model(spark, data_dir, out, enforce_gate=False, reuse_search=True).record
+def run_log_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record one training run below ``out_dir`` and return the whole log (the quality gate is not applied here)."""
+    out = out_dir or new_work_dir(spark, "training")
+    train_direction_model(spark, data_dir, out, enforce_gate=False)
+    return spark.read.parquet(f"{out}/run_log")
 
 
-def direction_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The gated training job; stops with an error when the quality gate fails."""
-    out = new_work_dir(spark, "training")
-    return train_direction_model(spark, data_dir, out, enforce_gate=True, reuse_search=True).record
+    return train_direction_model(spark, data_dir, out_dir or new_work_dir(spark, "training"), enforce_gate=True).record
 
 
 def model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each coin's newest feature row with a saved model of the chosen parameters."""
-    t, model = _searched_model(spark, data_dir)
-    path = new_work_dir(spark, "model")
-    model.write().overwrite().save(path)
-    latest = feature_plan.latest_features(t.features)
-    return score(PipelineModel.load(path), latest, keep=("coin_id", "report_date"))
+    t, path = Trainer(spark, data_dir), new_work_dir(spark, "model")
+    t.searched_model().save(spark, path)
+    return score(DirectionModel.load(spark, path), feature_plan.latest_features(t.features), keep=("coin_id", "report_date"))
