@@ -125,11 +125,22 @@ def test_daily_ingest_appends_one_load_and_skips_empty_days(spark, sf001):
     assert read_parquet_or_none(spark, raw_path) is None
 
 
-def test_ingest_all_resumes_without_loading_twice(spark, sf0001):
+def test_ingest_all_resumes_without_loading_twice(spark, sf0001, monkeypatch):
     responses = tables.api_responses(spark, sf0001)
     whole = ingest.ingest_all(spark, responses, new_work_dir(spark, "raw-whole"), months_per_chunk=6)
     path = new_work_dir(spark, "raw-stopped")
-    ingest.ingest_all(spark, responses, path, months_per_chunk=6, max_chunks=2)
+    append, calls = ingest.up.append, []
+
+    def stops(df, to, *rest):
+        calls.append(to)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        append(df, to, *rest)
+
+    monkeypatch.setattr(ingest.up, "append", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.ingest_all(spark, responses, path, months_per_chunk=6)
+    monkeypatch.undo()
     resumed = ingest.ingest_all(spark, responses, path, months_per_chunk=6)
     assert resumed.count() == whole.count() == resp.flatten_snapshots(responses).count()
     assert resumed.select("request_id").distinct().count() == resumed.count()
@@ -140,6 +151,24 @@ def test_ingest_all_resumes_without_loading_twice(spark, sf0001):
     assert resumed.select("load_id").distinct().count() == resumed.select("report_date").distinct().count()
 
 
+def test_ingest_all_adds_responses_that_land_later(spark, sf0001):
+    responses = tables.api_responses(spark, sf0001)
+    path = new_work_dir(spark, "raw-late")
+    early = ingest.ingest_all(spark, responses.where("request_id % 2 = 0"), path).count()
+    whole = ingest.ingest_all(spark, responses, path).count()
+    assert early < whole == resp.flatten_snapshots(responses).count()
+    assert ingest.ingest_all(spark, responses, path).count() == whole
+
+
+def test_only_valid_json_is_accepted(spark):
+    # Made-up bodies: text after the object, a second object, stray brackets, a repeated key.
+    bodies = ['{"id":"a"}', ' {"id":"a"} ', '{"id":"a"} xyz', '{"id":"a"}{"id":"b"}', '{"id":"a"}]', '{"id":"a"}}', '{"id":"a"},{"id":"b"}', '{"id":"a"},"c":1']
+    df = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "request_id long, status int, body string")
+    assert [r.request_id for r in resp.with_outcome(df).where("outcome = 'accepted'").orderBy("request_id").collect()] == [0, 1]
+    again = df.select("request_id", "status", F.lit('{"id":"a","id":"b"}').alias("body"))
+    assert resp.with_outcome(again.limit(1)).first().outcome == "accepted"
+
+
 def test_rerunning_a_day_appends_again_with_a_new_load(spark, sf001):
     registry = tables.coin_registry(spark, sf001)
     responses = tables.api_responses(spark, sf001)

@@ -149,28 +149,28 @@ def ingest_all(
     raw_path: str,
     quarantine_path: str | None = None,
     months_per_chunk: int = 12,
-    max_chunks: int | None = None,
     base_load_id: int = 0,
 ) -> DataFrame:
     """Catch-up load of every landed response, one load per report date.
 
     Accepted responses become raw rows with ``load_id = base_load_id +
     days since 1970`` of their report date and ``loaded_at = requested_at``;
-    rejects are quarantined. Work proceeds a chunk of months at a time: each
-    chunk overwrites its own month partitions and is then recorded as done,
-    so a stopped run can simply be started again. ``max_chunks`` bounds the
-    chunks handled by one call. Returns the raw rows with ``request_id``.
+    rejects are quarantined. Work proceeds a chunk of months at a time, and a
+    response whose request is stored already is left out, so a stopped run can
+    simply be started again and responses that land later are added. Returns
+    the raw rows with ``request_id``.
     """
     quarantine_path = quarantine_path or f"{raw_path.rstrip('/')}_quarantine"
-    done_path = f"{raw_path.rstrip('/')}/_loaded_months"
-    parsed = up.with_partition(resp.with_outcome(responses))
-    months = sorted(r[0] for r in parsed.select(up.PARTITION_COL).distinct().collect())
-    done = read_parquet_or_none(spark, done_path, merge_schema=False)
-    finished = set() if done is None else {r[0] for r in done.collect()}
-    todo = [m for m in months if m not in finished]
-    chunks = [todo[i : i + months_per_chunk] for i in range(0, len(todo), months_per_chunk)]
-    for chunk in chunks[: max_chunks if max_chunks is not None else len(chunks)]:
-        part = parsed.where(F.col(up.PARTITION_COL).isin(chunk))
+    months = sorted(r[0] for r in responses.select(F.trunc("report_date", "month")).distinct().collect())
+    for i in range(0, len(months), months_per_chunk):
+        chunk = months[i : i + months_per_chunk]
+        first, last = chunk[0], (chunk[-1] + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+        part = responses.where(F.col("report_date").between(date_lit(first), date_lit(last)))
+        for path in (raw_path, quarantine_path):
+            kept = up.read_table(spark, path, start=first, end=last)
+            if kept is not None:
+                part = part.join(kept.select("request_id"), "request_id", "left_anti")
+        part = resp.with_outcome(part).checkpoint()
         load_id = F.lit(base_load_id).cast("bigint") + F.unix_date("report_date").cast("bigint")
         accepted = rawio.stamp_lineage(
             resp.flatten_parsed(part.where(F.col("outcome") == resp.ACCEPTED), ["request_id", "requested_at"]),
@@ -180,15 +180,8 @@ def ingest_all(
         rejects = part.where(F.col("outcome") != resp.ACCEPTED).select(
             "request_id", "coin", "report_date", "status", F.col("outcome").alias("reason"), "body"
         )
-        for frame, path in ((accepted, raw_path), (rejects, quarantine_path)):
-            (
-                up.with_partition(frame)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(up.PARTITION_COL)
-                .parquet(path)
-            )
-        spark.createDataFrame([(m,) for m in chunk], "report_month date").write.mode("append").parquet(done_path)
+        up.append(accepted, raw_path)
+        up.append(rejects, quarantine_path)
     return up.read_table(spark, raw_path, ["request_id", *RAW_COLUMNS])
 
 
@@ -252,6 +245,6 @@ def daily_ingest_job(spark: SparkSession, data_dir: str, logical_date=DEFAULT_LO
     )
 
 
-def ingest_all_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch-up load of every landed response into a fresh raw table."""
-    return ingest_all(spark, tables.api_responses(spark, data_dir), new_work_dir(spark, "price_loads"))
+def ingest_all_responses_job(spark: SparkSession, data_dir: str, raw_path: str | None = None) -> DataFrame:
+    """Catch-up load of every landed response into the raw table at ``raw_path`` (a fresh one by default)."""
+    return ingest_all(spark, tables.api_responses(spark, data_dir), raw_path or new_work_dir(spark, "price_loads"))
