@@ -102,3 +102,27 @@ def test_schema_evolution_job(spark, sf001):
     day = out.where(F.col("report_date") == "2025-12-31")
     assert day.where(F.col("image__small").isNotNull()).count() == 0
     assert out.where(F.col("report_date") != "2025-12-31").where(F.col("reddit_posts_48h").isNotNull()).count() == 0
+
+
+def test_rules_of_unknown_kind_or_table_are_errors(spark):
+    schema = "rule_name string, table_name string, column_name string, check_kind string, argument string, severity string, enabled boolean"
+    for table, kind in (("price_loads", "not_nul"), ("price_facts", "not_null")):
+        rules = spark.createDataFrame([("r", table, "id", kind, None, "error", True)], schema)
+        with pytest.raises(ValueError, match="unknown check kind or table"):
+            quality.load_rules(rules)
+
+
+def test_writes_give_few_files_and_replace_old_months(spark):
+    import glob
+
+    path = new_work_dir(spark, "test-files")
+    rows = spark.range(0, 300, 1, 16).selectExpr("concat('c', id) AS id", "date_add(date'2025-01-01', cast(id % 59 AS int)) AS report_date")
+    up.append(rows, path)
+    files = glob.glob(path.removeprefix("file:") + "/*/*.parquet")
+    assert len(files) == 2
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        up.overwrite(rows.where("report_date < '2025-02-01'"), path)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert up.read_table(spark, path).where("report_date >= '2025-02-01'").count() == 0

@@ -103,13 +103,17 @@ def overwrite(df: DataFrame, path: str, keys: Sequence[str] = ("id",), date_col:
     rows from their sources.
     """
     rows = with_partition(df, date_col).checkpoint()
-    _clustered(rows, keys).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
+    writer = _clustered(rows, keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(PARTITION_COL).parquet(path)
 
 
 def append(df: DataFrame, path: str, date_col: str | None = DATE_COL) -> None:
-    """Append rows; earlier files are never touched."""
+    """Append rows; earlier files are never touched.
+
+    Rows of a month are gathered first, so a load adds few files per month.
+    """
     if date_col:
-        with_partition(df, date_col).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
+        with_partition(df, date_col).hint("rebalance", PARTITION_COL).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
     else:
         df.write.mode("append").parquet(path)
 
@@ -149,9 +153,3 @@ def upsert(
     )
     return len(months)
 
-
-def merge_frames(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The upsert result as a DataFrame, without writing: stored rows whose key
-    the batch lacks, plus the batch."""
-    batch_keys = batch.select(*keys).where(all_not_null(keys)).distinct()
-    return stored.join(batch_keys, list(keys), "left_anti").unionByName(batch, allowMissingColumns=True)

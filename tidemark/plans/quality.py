@@ -30,6 +30,7 @@ from tidemark.sources import tables
 
 DEFAULT_AS_OF = "2026-01-02 08:30:00"
 ROW_KINDS = ("not_null", "min_value", "expression")
+KINDS = (*ROW_KINDS, "unique", "freshness")
 RAW_TABLE = "price_loads"
 FACT_TABLE = "price_fact"
 
@@ -53,8 +54,15 @@ class Rule:
 
 
 def load_rules(rules: DataFrame, table: str | None = None) -> list[Rule]:
-    """The enabled rules (a small declared table), optionally for one table only."""
+    """The enabled rules (a small declared table), optionally for one table only.
+
+    An enabled rule of an unknown kind or on an unknown table is an error: it
+    would otherwise never be checked.
+    """
     df = rules.where(F.col("enabled"))
+    unknown = df.where(~F.col("check_kind").isin(*KINDS) | ~F.col("table_name").isin(RAW_TABLE, FACT_TABLE)).collect()
+    if unknown:
+        raise ValueError("unknown check kind or table in rules: " + ", ".join(sorted(r.rule_name for r in unknown)))
     if table is not None:
         df = df.where(F.col("table_name") == table)
     return [
