@@ -98,7 +98,7 @@ def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_documen
     pairs = near.select("row", "kind", "value", F.explode("words").alias("term")).distinct()
     pairs = stored(pairs.groupBy("term", "kind", "value").agg(F.count("*").alias("together")).where(F.col("together") >= least_documents), "near-terms")
     words = docs.select(F.explode(_distinct_words(text)).alias("term"))
-    uses = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    uses = words.groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(docs.count())
     given_away = F.log2(F.col("together") * total / (F.col("with_term") * F.col("with_value")))
     carried = F.log2(total / F.col("with_value"))
