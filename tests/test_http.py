@@ -1,10 +1,12 @@
 """The HTTP snapshot fetch, with a transport made up for the test (no network, no server)."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
 from tidemark.plans.ingest import request_grid
+from tidemark.session import new_work_dir
 from tidemark.sources import http
 from tidemark.sources import responses as resp
 
@@ -41,3 +43,21 @@ def test_request_url_has_day_first_date():
     assert http.request_url("https://x.invalid/api/", "/coins/a/history", "01-02-2025") == (
         "https://x.invalid/api/coins/a/history?date=01-02-2025&localization=false"
     )
+
+
+def test_landed_responses_are_fetched_once(spark, tmp_path):
+    def fake_transport(url, headers, timeout):
+        """Leaves one file a call; the body is invented for the test."""
+        (tmp_path / uuid.uuid4().hex).touch()
+        return 200, '{"id":"alpha"}'
+
+    requests = spark.createDataFrame(
+        [("alpha", dt.date(2025, 2, day), f"{day:02}-02-2025", "/coins/alpha/history") for day in range(1, 11)],
+        "coin string, report_date date, date_param string, path string",
+    )
+    path = new_work_dir(spark, "test-landed")
+    landed = http.land_snapshots(requests, path, "http://snapshots.invalid/api", concurrency=3, transport=fake_transport)
+    assert landed.count() == landed.select("request_id").distinct().count() == 10
+    assert len(list(tmp_path.iterdir())) == 10
+    again = http.land_snapshots(requests, path, "http://snapshots.invalid/api", concurrency=3, transport=fake_transport)
+    assert again.count() == len(list(tmp_path.iterdir())) == 20

@@ -180,3 +180,16 @@ def test_rerunning_a_day_appends_again_with_a_new_load(spark, sf001):
     assert {r.load_id for r in first}.isdisjoint({r.load_id for r in second})
     stored = rawio.read_raw(spark, path)
     assert stored.count() == 2 * len(first)
+
+
+def test_load_jobs_continue_in_a_lasting_table(spark, sf0001):
+    tracked = ingest.tracked_coins(tables.coin_registry(spark, sf0001))
+    landed = resp.accepted_responses(tables.api_responses(spark, sf0001)).join(tracked, "coin")
+    day = landed.agg(F.mode("report_date")).first()[0]
+    path = new_work_dir(spark, "raw-lasting")
+    first = ingest.raw_append_job(spark, sf0001, day, raw_path=path).count()
+    added = first - tables.price_loads(spark, sf0001).count()
+    again = ingest.raw_append_job(spark, sf0001, day, raw_path=path)
+    assert added > 0 and again.count() == first + added
+    batch = ingest.daily_ingest_job(spark, sf0001, day + dt.timedelta(days=1), raw_path=path).count()
+    assert batch > 0 and rawio.read_raw(spark, path).count() == first + added + batch

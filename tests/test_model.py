@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import plan_text
 from tidemark.operators import boosting
 from tidemark.operators.ranking import consecutive_block
 from tidemark.plans import model as M
@@ -182,3 +183,10 @@ def test_assembled_inputs(spark, sf0001):
     assert all(v == 0 for v in nulls)
     seen = {r.coin_id: int(r.coin_index) for r in x.select("coin_id", "coin_index").distinct().collect()}
     assert [seen[c] for c in sorted(seen)] == list(range(len(seen)))
+
+
+@pytest.mark.parametrize("job", [tr.stratified_folds_job, tr.label_balance_job, tr.encode_category_job])
+def test_features_are_computed_once(spark, sf0001, job):
+    """What is left to do after the training rows are kept reads no stored table."""
+    plan = plan_text(job(spark, sf0001))
+    assert "ExistingRDD" in plan and "parquet" not in plan.lower()

@@ -95,3 +95,16 @@ def test_stream_quality_counts_survive_restart(spark, sf0001):
         "rows_seen",
     ).select("report_date", "rule_name", "rows_seen", "failures")
     assert_same(got, expected.toPandas(), ["report_date", "rule_name"])
+
+
+def test_stream_job_continues_in_its_work_folder(spark, responses):
+    """Run the job, land another file in the same table, run the job again."""
+    data_dir, work = new_work_dir(spark, "test-stream-data"), new_work_dir(spark, "test-stream-work")
+    table = f"{data_dir}/api_responses.parquet"
+    responses.where("request_id % 2 = 0").coalesce(1).write.parquet(table)
+    early = ingest.stream_ingest_job(spark, data_dir, work).count()
+    assert ingest.stream_ingest_job(spark, data_dir, work).count() == early
+    responses.where("request_id % 2 <> 0").coalesce(1).write.mode("append").parquet(table)
+    whole = ingest.stream_ingest_job(spark, data_dir, work)
+    expected = resp.flatten_snapshots(responses).count()
+    assert early < expected == whole.count() == whole.select("row_id").distinct().count()

@@ -84,6 +84,8 @@ def daily_run(
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 
-def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job for the default logical date in a fresh work folder."""
-    return daily_run(spark, data_dir, new_work_dir(spark, "daily"))
+def daily_run_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, logical_date: dt.date | str = ingest.DEFAULT_LOGICAL_DATE
+) -> DataFrame:
+    """The daily job for one logical date against the tables in ``work_dir`` (a fresh folder by default)."""
+    return daily_run(spark, data_dir, work_dir or new_work_dir(spark, "daily"), logical_date)

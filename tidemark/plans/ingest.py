@@ -222,23 +222,32 @@ def load_lineage_job(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> Dat
     return day_load(tables.api_responses(spark, data_dir), day, load_id).select("request_id", "load_id", "row_id")
 
 
-def raw_append_job(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
-    """Append the day's load to a copy of the raw table and read the table back."""
-    raw = tables.price_loads(spark, data_dir)
-    raw_path = new_work_dir(spark, "price_loads")
-    rawio.copy_raw(raw, raw_path)
+def raw_append_job(
+    spark: SparkSession, data_dir: str, day=DEFAULT_DAY, load_time=DEFAULT_LOAD_TIME, raw_path: str | None = None
+) -> DataFrame:
+    """Append the day's load to the table at ``raw_path`` and read the table back.
+
+    A table that does not exist yet starts as a copy of the given raw table.
+    """
+    raw_path = raw_path or new_work_dir(spark, "price_loads")
+    raw = rawio.read_raw(spark, raw_path)
+    if raw is None:
+        raw = tables.price_loads(spark, data_dir)
+        rawio.copy_raw(raw, raw_path)
     load = day_load(tables.api_responses(spark, data_dir), day, rawio.next_load_id(raw), timestamp_lit(load_time))
     rawio.append_load(spark, load, raw_path)
     return rawio.read_raw(spark, raw_path)
 
 
-def daily_ingest_job(spark: SparkSession, data_dir: str, logical_date=DEFAULT_LOGICAL_DATE, run_time=None) -> DataFrame:
-    """The daily load for one run, appended to a fresh raw table; returns the batch."""
+def daily_ingest_job(
+    spark: SparkSession, data_dir: str, logical_date=DEFAULT_LOGICAL_DATE, run_time=None, raw_path: str | None = None
+) -> DataFrame:
+    """The daily load for one run, appended to the table at ``raw_path`` (a fresh one by default); returns the batch."""
     return daily_ingest(
         spark,
         tables.coin_registry(spark, data_dir),
         tables.api_responses(spark, data_dir),
-        new_work_dir(spark, "price_loads"),
+        raw_path or new_work_dir(spark, "price_loads"),
         logical_date,
         run_time,
         existing_raw=tables.price_loads(spark, data_dir),

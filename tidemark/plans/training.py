@@ -23,9 +23,14 @@ def labelled(features: DataFrame) -> DataFrame:
     return features.where(F.col(LABEL).isNotNull() & F.col("lag_price_7d").isNotNull())
 
 
+def up_or_down(features: DataFrame) -> DataFrame:
+    """Labelled rows whose label is 0 or 1."""
+    return labelled(features).where(F.col(LABEL) != -1)
+
+
 def training_set(features: DataFrame) -> DataFrame:
     """Rows the binary model learns from: labelled, with a 7-row lag, label 0 or 1."""
-    return labelled(features).where(F.col(LABEL) != -1).select(*FEATURE_COLUMNS)
+    return up_or_down(features).select(*FEATURE_COLUMNS)
 
 
 def removed_unchanged(features: DataFrame) -> DataFrame:
@@ -135,8 +140,14 @@ def training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(feature_plan.feature_table_job(spark, data_dir))
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chronological_split(training_set_job(spark, data_dir))
+def split_rows(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Training rows with their split: coin, day, label and the columns ``more``.
+
+    Positions need the rows more than once, so the features behind them are
+    computed once and kept.
+    """
+    rows = training_set_job(spark, data_dir).select("coin_id", "report_date", LABEL, *more)
+    return chronological_split(rows.checkpoint())
 
 
 def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,16 +160,17 @@ def stratified_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_index(training_set_job(spark, data_dir))
+    return category_index(training_set_job(spark, data_dir).select("coin_id").distinct().checkpoint())
 
 
 def label_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = feature_plan.feature_table_job(spark, data_dir)
-    return label_balance(feats, chronological_split(training_set(feats)))
+    feats = feats.select("coin_id", "report_date", LABEL, "lag_price_7d").checkpoint()
+    return label_balance(feats, chronological_split(up_or_down(feats)))
 
 
 def rule_scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    test = split_rows(spark, data_dir).where(F.col("split") == "test")
+    test = split_rows(spark, data_dir, "price", "price_moving_avg_7d").where(F.col("split") == "test")
     return test.withColumn("prediction", rule_prediction())
 
 

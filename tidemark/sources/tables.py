@@ -8,9 +8,13 @@ Parquet scan prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemark.schema import TABLE_SCHEMAS
 
+#: Files that a stream reads between two saves of its progress.
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -57,3 +61,8 @@ def stream_path(data_dir: str, name: str) -> str:
     """
     path = table_path(data_dir, name)
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def landing_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files below ``source`` as a stream; progress is saved after every ``files_per_batch`` files."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)

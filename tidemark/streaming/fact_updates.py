@@ -57,14 +57,11 @@ def run_stream_fact_updates(
     fact_path: str,
     received_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int = tables.FILES_PER_BATCH,
 ) -> None:
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    landed = tables.landing_stream(spark, source, RAW_SCHEMA, files_per_batch)
     query = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, bid: update_batch(spark, df, bid, received_path, fact_path))
+        landed.writeStream.foreachBatch(lambda df, bid: update_batch(spark, df, bid, received_path, fact_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -72,9 +69,9 @@ def run_stream_fact_updates(
     query.awaitTermination()
 
 
-def stream_fact_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw table into a fresh stored fact; return the fact."""
-    work = new_work_dir(spark, "stream-fact")
+def stream_fact_updates_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the raw table into the fact below ``work_dir``, from where its last run ended; return the fact."""
+    work = work_dir or new_work_dir(spark, "stream-fact")
     run_stream_fact_updates(
         spark, tables.stream_path(data_dir, "price_loads"), f"{work}/fact", f"{work}/received", f"{work}/progress"
     )

@@ -43,19 +43,14 @@ def run_stream_ingest(
     raw_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int = tables.FILES_PER_BATCH,
     base_load_id: int = 0,
 ) -> None:
     """Consume everything landed so far (``availableNow``) and stop; progress is
     kept in ``checkpoint_path`` so the next start continues where this one ended."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    landed = tables.landing_stream(spark, source, RESPONSE_SCHEMA, files_per_batch)
     query = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(
-            lambda df, bid: ingest_batch(df, bid, raw_path, quarantine_path, base_load_id)
-        )
+        landed.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, raw_path, quarantine_path, base_load_id))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -72,9 +67,9 @@ def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     return up.conform(spark, df, INGESTED_SCHEMA).select("request_id", *RAW_COLUMNS)
 
 
-def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every landed response into a fresh raw table; return the raw rows."""
-    work = new_work_dir(spark, "stream-ingest")
+def stream_ingest_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream landed responses into the raw table below ``work_dir``, from where its last run ended; return the raw rows."""
+    work = work_dir or new_work_dir(spark, "stream-ingest")
     run_stream_ingest(
         spark, tables.stream_path(data_dir, "api_responses"), f"{work}/raw", f"{work}/quarantine", f"{work}/progress"
     )

@@ -25,13 +25,11 @@ def run_stream_quality_monitor(
     rules: list[Rule],
     counts_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = None,
+    files_per_batch: int = tables.FILES_PER_BATCH,
 ) -> None:
     row_rules = [r for r in rules if r.table == RAW_TABLE and r.kind in ROW_KINDS]
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = reader.parquet(source).groupBy("report_date").agg(
+    landed = tables.landing_stream(spark, source, RAW_SCHEMA, files_per_batch)
+    counts = landed.groupBy("report_date").agg(
         F.count(F.lit(1)).alias("rows_seen"),
         *[F.count_if(failing(r)).alias(f"f_{i}") for i, r in enumerate(row_rules)],
     )
@@ -61,9 +59,9 @@ def read_counts(spark: SparkSession, counts_path: str, rules: list[Rule]) -> Dat
     ).select("report_date", "rule_name", "rows_seen", "failures")
 
 
-def stream_quality_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw table through the raw row rules; return the per-day counts."""
-    work = new_work_dir(spark, "stream-quality")
+def stream_quality_monitor_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the raw table through the raw row rules, adding to the counts below ``work_dir``; return the per-day counts."""
+    work = work_dir or new_work_dir(spark, "stream-quality")
     rules = load_rules(tables.quality_rules(spark, data_dir))
     run_stream_quality_monitor(spark, tables.stream_path(data_dir, "price_loads"), rules, f"{work}/counts", f"{work}/progress")
     return read_counts(spark, f"{work}/counts", rules)
