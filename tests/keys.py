@@ -54,4 +54,8 @@ KEYS = {
     "daily_gate_history": ["report_date", "rule_name"],
     "stream_fact_updates": ["id", "report_date"],
     "stream_quality_monitor": ["report_date", "rule_name"],
+    "price_versions": ["id", "report_date", "version"],
+    "market_index": ["report_date"],
+    "land_snapshots": ["coin", "report_date"],
+    "catch_up_runs": ["id", "report_date"],
 }

@@ -12,7 +12,9 @@ eight-fold expansion never crosses the network in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedupe import LOAD_ORDER, latest_per_key
@@ -43,6 +45,36 @@ def fact_as_of(raw: DataFrame, targets: DataFrame, carry: list[str] | None = Non
     return framed.where(F.col("report_date") == F.col(TARGET)).select(*FACT_COLUMNS, *carry)
 
 
+def series_as_of(raw: DataFrame, targets: DataFrame, columns: Sequence[str], rows: int) -> DataFrame:
+    """Each coin's last ``rows`` staged rows (sometimes more) up to each target day, as of its cutoff.
+
+    Only coins with a visible row on the target day itself are returned.
+    ``targets`` has ``target_date``, ``cutoff`` and any other columns, one row
+    per target date; all but the cutoff are added to the output.
+
+    Gaps make the reach in days unbounded, so dates are matched by count. A
+    coin-day is steady when no run from its own day on misses it. One with
+    ``rows`` steady days after it is never among the last ``rows``, so
+    numbering the steady days gives an equi-join in which a coin-day meets
+    about ``rows`` targets, however long the gaps are.
+    """
+    ahead = Window.orderBy("target_date").rowsBetween(0, Window.unboundedFollowing)
+    runs = targets.where(F.col("cutoff").isNotNull()).withColumn("_earliest", F.min("cutoff").over(ahead))
+    known = raw.where(F.col("id").isNotNull())
+    days = known.groupBy("id", "report_date").agg(F.min("loaded_at").alias("_first"))
+    days = days.join(runs.withColumnRenamed("target_date", "report_date"), "report_date", "left")
+    so_far = Window.partitionBy("id").orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("_steady", F.count_if(F.col("_first") <= F.col("_earliest")).over(so_far)).checkpoint()
+
+    carried = [c for c in targets.columns if c not in ("target_date", "cutoff")]
+    reach = F.explode(F.sequence(F.col("_steady") - (rows - 1), F.col("_steady"))).alias("_steady")
+    wanted = days.where(F.col("_first") <= F.col("cutoff")).select("id", F.col("report_date").alias("target_date"), "cutoff", *carried, reach)
+    served = days.select("id", "report_date", "_steady").join(wanted, ["id", "_steady"]).where(F.col("report_date") <= F.col("target_date"))
+    visible = known.select(*columns, *LOAD_ORDER).join(served, ["id", "report_date"]).where(F.col("loaded_at") <= F.col("cutoff"))
+    out = [*columns, "target_date", *carried]
+    return latest_per_key(visible, ["target_date", "id", "report_date"], LOAD_ORDER, out)
+
+
 def landed_day_targets(raw: DataFrame) -> DataFrame:
     """One target per report date, cut off at the last load of any row of that date."""
     return raw.groupBy(F.col("report_date").alias("target_date")).agg(F.max("loaded_at").alias("cutoff"))

@@ -86,7 +86,7 @@ def capped_moving_average(
     return _finish(out.drop("_n_days"), had)
 
 
-def lags(df: DataFrame, columns: Mapping[str, tuple[str, int]], key: str, date_col: str = "report_date") -> DataFrame:
+def lags(df: DataFrame, columns: Mapping[str, tuple[str, int]], key: str | Sequence[str], date_col: str = "report_date") -> DataFrame:
     """``columns`` maps output -> (input, offset); positive offsets look back, negative ones ahead."""
     had = DAY in df.columns
     w = series_window(key)
@@ -107,7 +107,7 @@ def rolling_stddev(
 
 
 def rolling_mean_of(
-    df: DataFrame, exprs: Mapping[str, object], key: str, date_col: str = "report_date", rows: int = FRAME_ROWS
+    df: DataFrame, exprs: Mapping[str, object], key: str | Sequence[str], date_col: str = "report_date", rows: int = FRAME_ROWS
 ) -> DataFrame:
     """Trailing ``rows``-row mean of arbitrary column expressions."""
     had = DAY in df.columns

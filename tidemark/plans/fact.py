@@ -125,12 +125,12 @@ def write_backfill(
     return read_fact_or_empty(spark, fact_path, start, end)
 
 
-def as_loaded(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """The fact rows each successful daily run wrote, seeing only rows loaded
-    before it ended. Of several successful runs of a logical date the latest
-    started one counts."""
+def successful_runs(runs: DataFrame) -> DataFrame:
+    """One row per target day of a successful daily run: ``target_date``,
+    ``cutoff`` (when it ended) and ``run_id``. Of several successful runs of a
+    logical date the latest started one counts."""
     newest = F.max(F.struct("started_at", "run_id", "ended_at"))
-    targets = (
+    return (
         runs.where(F.col("state") == "success")
         .groupBy("logical_date")
         .agg(newest.alias("_r"))
@@ -140,7 +140,11 @@ def as_loaded(raw: DataFrame, runs: DataFrame) -> DataFrame:
             F.col("_r.run_id").alias("run_id"),
         )
     )
-    return fact_as_of(raw, targets, ["run_id"])
+
+
+def as_loaded(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """The fact rows each successful daily run wrote, seeing only rows loaded before it ended."""
+    return fact_as_of(raw, successful_runs(runs), ["run_id"])
 
 
 def late_row_repair(staged: DataFrame, late_row_ids: DataFrame) -> DataFrame:

@@ -6,14 +6,21 @@ number), so the whole table costs one exchange and one sort after the fact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import direction_label, gain, loss, relative_change, rsi
-from tidemark.operators.windows import DAY, lags, rolling_mean_of, rolling_stddev
+from tidemark.operators.asof import series_as_of
+from tidemark.operators.dedupe import dedupe_latest
+from tidemark.operators.windows import DAY, FRAME_ROWS, capped_moving_average, lags, rolling_mean_of, rolling_stddev, with_day
 from tidemark.plans import fact as fact_plan
-from tidemark.schema import AVG_SUFFIX, FEATURE_COLUMNS, MEASURES
+from tidemark.schema import AVG_SUFFIX, FEATURE_COLUMNS, LABEL, MEASURES
+from tidemark.sources import tables
 
+#: Rows of a coin that its newest feature row depends on: a frame of price changes and the price before it.
+SERIES_ROWS = FRAME_ROWS + 1
 SHORT = list(MEASURES)  # price, cap, volume
 
 
@@ -21,10 +28,10 @@ def _day_of(df: DataFrame) -> list[str]:
     return [DAY] if DAY in df.columns else []
 
 
-def feature_base(fact: DataFrame) -> DataFrame:
+def feature_base(fact: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rename the fact to the model's vocabulary: coin_id, price, cap, volume.
 
-    A day-number column on the fact is carried along, so the feature windows
+    The columns ``keep`` stay as they are. A day-number column on the fact is carried along, so the feature windows
     order by the same attribute as the fact's and need no new sort.
     """
     return fact.select(
@@ -32,11 +39,12 @@ def feature_base(fact: DataFrame) -> DataFrame:
         "report_date",
         *[F.col(src).alias(short) for short, src in MEASURES.items()],
         *[F.col(f"{x}{AVG_SUFFIX}") for x in SHORT],
+        *keep,
         *_day_of(fact),
     )
 
 
-def with_gain_loss(df: DataFrame, key: str = "coin_id") -> DataFrame:
+def with_gain_loss(df: DataFrame, key: str | Sequence[str] = "coin_id") -> DataFrame:
     """Adds lag_price_1d when missing, then 7-row mean gain and loss of the price."""
     if "lag_price_1d" not in df.columns:
         df = lags(df, {"lag_price_1d": ("price", 1)}, key)
@@ -44,18 +52,23 @@ def with_gain_loss(df: DataFrame, key: str = "coin_id") -> DataFrame:
     return rolling_mean_of(df, {"avg_gain": gain(delta), "avg_loss": loss(delta)}, key)
 
 
-def feature_table(fact: DataFrame) -> DataFrame:
-    """The 25-column feature and label table, one row per fact row."""
-    base = feature_base(fact)
+def feature_table(fact: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+    """The 25-column feature and label table, one row per fact row.
+
+    With ``series``, a coin has one series of rows for each value of these
+    columns, and they are added to the output.
+    """
+    base = feature_base(fact, series)
+    key = ["coin_id", *series]
     lagged = lags(
         base,
         {
             **{f"lag_{x}_{n}d": (x, n) for x in SHORT for n in (1, 7)},
             "_next_price": ("price", -1),
         },
-        "coin_id",
+        key,
     )
-    scored = with_gain_loss(lagged)
+    scored = with_gain_loss(lagged, key)
     return scored.select(
         "coin_id",
         "report_date",
@@ -67,7 +80,22 @@ def feature_table(fact: DataFrame) -> DataFrame:
         ],
         rsi("avg_gain", "avg_loss").alias("rsi_7d"),
         direction_label("price", "_next_price").alias("target_direction"),
-    ).select(*FEATURE_COLUMNS)
+        *series,
+    ).select(*FEATURE_COLUMNS, *series)
+
+
+def features_as_loaded(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """The feature rows each successful daily run could have computed when it ended.
+
+    Lags and averages use every earlier day as that run saw it. Only the label
+    looks ahead: it is the one that all rows give.
+    """
+    seen = series_as_of(raw, fact_plan.successful_runs(runs), fact_plan.FACT_INPUT, SERIES_ROWS)
+    fact = capped_moving_average(with_day(seen), fact_plan.AVERAGES, key=["id", "target_date", "run_id"])
+    as_seen = feature_table(fact, ["target_date", "run_id"]).where(F.col("report_date") == F.col("target_date"))
+    fact_now = fact_plan.backfill(dedupe_latest(raw, fact_plan.FACT_INPUT), keep_day=True)
+    labels = feature_table(fact_now).select("coin_id", "report_date", LABEL)
+    return as_seen.drop(LABEL).join(labels, ["coin_id", "report_date"]).select(*FEATURE_COLUMNS, "run_id")
 
 
 def rsi_table(fact: DataFrame) -> DataFrame:
@@ -129,6 +157,10 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(backfilled_fact(spark, data_dir))
 
 
+def features_as_loaded_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features_as_loaded(tables.price_loads(spark, data_dir), tables.daily_runs(spark, data_dir))
+
+
 def rolling_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility(backfilled_fact(spark, data_dir))
 

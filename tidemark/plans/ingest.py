@@ -12,11 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import date_lit, date_param, snapshot_path, timestamp_lit
 from tidemark.operators import upsert as up
 from tidemark.schema import RAW_COLUMNS
-from tidemark.session import new_work_dir, read_parquet_or_none
+from tidemark.session import new_work_dir
+from tidemark.sources import http
 from tidemark.sources import raw as rawio
 from tidemark.sources import responses as resp
 from tidemark.sources import tables
@@ -185,6 +187,14 @@ def ingest_all(
     return up.read_table(spark, raw_path, ["request_id", *RAW_COLUMNS])
 
 
+def recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answer requests from responses recorded earlier: the first one for the
+    coin and date, or NULL status and body when there is none."""
+    first = F.min(F.struct("requested_at", "request_id", "status", "body")).alias("_first")
+    recorded = responses.join(requests, ["coin", "report_date"], "left_semi").groupBy("coin", "report_date").agg(first)
+    return requests.join(recorded, ["coin", "report_date"], "left").select("coin", "report_date", "_first.status", "_first.body")
+
+
 # Jobs over a data folder -------------------------------------------------------------------------
 
 
@@ -192,6 +202,25 @@ def request_grid_job(spark: SparkSession, data_dir: str, start=DEFAULT_START, en
     return request_grid(tables.coin_registry(spark, data_dir), start, end)
 
 
+LANDED_SCHEMA = T.StructType(
+    [T.StructField("coin", T.StringType()), T.StructField("report_date", T.DateType()), T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())]
+)
+
+
+def land_snapshots_job(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, path: str | None = None
+) -> DataFrame:
+    """Store one answer for every requested coin and date in the table at ``path``
+    (a fresh one by default), from the recorded responses in place of the service."""
+    responses = tables.api_responses(spark, data_dir)
+    landed = http.land_missing(
+        request_grid_job(spark, data_dir, start, end),
+        path or new_work_dir(spark, "snapshots"),
+        lambda requests: recorded_answers(requests, responses),
+    )
+    return up.conform(spark, landed, LANDED_SCHEMA)
+
+
 def refetch_list_job(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return refetch_list(tables.coin_registry(spark, data_dir), tables.api_responses(spark, data_dir), start, end)
 
