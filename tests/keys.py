@@ -58,4 +58,5 @@ KEYS = {
     "market_index": ["report_date"],
     "land_snapshots": ["coin", "report_date"],
     "catch_up_runs": ["id", "report_date"],
+    "stream_ingest_order": ["request_id"],
 }

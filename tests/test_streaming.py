@@ -4,14 +4,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from keys import KEYS
+from oracle import assert_same, duck
 from tidemark.operators.asof import fact_as_of, landed_day_targets
 from tidemark.plans import fact as fact_plan
 from tidemark.plans.quality import load_rules
 from tidemark.session import new_work_dir
 from tidemark.sources import responses as resp
 from tidemark.sources import tables
-from tidemark.streaming import fact_updates, ingest, quality_monitor
+from tidemark.streaming import check_sql, fact_updates, ingest, quality_monitor, request_order
 
 
 def land_in_parts(df, order_col, parts, folder):
@@ -108,3 +109,27 @@ def test_stream_job_continues_in_its_work_folder(spark, responses):
     whole = ingest.stream_ingest_job(spark, data_dir, work)
     expected = resp.flatten_snapshots(responses).count()
     assert early < expected == whole.count() == whole.select("row_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_request_order_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(request_order.stream_ingest_order_job(spark, data_dir), duck(data_dir, check_sql("stream_ingest_order")), KEYS["stream_ingest_order"])
+
+
+def test_request_order_survives_a_stop(spark, responses):
+    """The third batch fails on the first run; the second run takes it again, under the same number."""
+    work, seen = new_work_dir(spark, "test-order"), []
+    responses.repartition(3).write.parquet(f"{work}/land")
+
+    def process(rows, batch):
+        seen.append(batch)
+        if len(seen) == 3:
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        request_order.take_in_order(spark, f"{work}/land", f"{work}/progress", process)
+    request_order.take_in_order(spark, f"{work}/land", f"{work}/progress", process)
+    assert seen[:4] == [0, 1, 2, 2] and seen[3:] == list(range(2, len(seen) - 1))
+    order = [(r.requested_at, r.request_id) for r in request_order.read_order(spark, f"{work}/progress").orderBy("position").collect()]
+    assert order == sorted((r.requested_at, r.request_id) for r in responses.collect())

@@ -1,11 +1,12 @@
 """Landed responses to the raw table as a stream, exactly once.
 
+Responses enter in the order of their requests (see ``request_order``).
 Each micro-batch is one load: ``load_id = base_load_id + batch id``. Its
 accepted rows are written to the raw table's ``load_id=<id>`` folder and its
 rejects to the quarantine table's folder of the same name, both with
-overwrite. A batch replayed after a stop (same id, same input, by the
-checkpointed offsets) therefore replaces its own output instead of adding
-to it, so every response lands exactly once.
+overwrite. A batch taken again after a stop keeps its number and therefore
+replaces its own output instead of adding to it, so every response lands
+exactly once.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import upsert as up
-from tidemark.schema import RAW_COLUMNS, RAW_SCHEMA, RESPONSE_SCHEMA
+from tidemark.schema import RAW_COLUMNS, RAW_SCHEMA
 from tidemark.session import new_work_dir, read_parquet_or_none
 from tidemark.sources import raw as rawio
 from tidemark.sources import responses as resp
 from tidemark.sources import tables
+from tidemark.streaming.request_order import take_in_order
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, quarantine_path: str, base_load_id: int = 0) -> None:
@@ -46,16 +48,15 @@ def run_stream_ingest(
     files_per_batch: int = tables.FILES_PER_BATCH,
     base_load_id: int = 0,
 ) -> None:
-    """Consume everything landed so far (``availableNow``) and stop; progress is
+    """Load everything landed so far, in request order, and stop; progress is
     kept in ``checkpoint_path`` so the next start continues where this one ended."""
-    landed = tables.landing_stream(spark, source, RESPONSE_SCHEMA, files_per_batch)
-    query = (
-        landed.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, raw_path, quarantine_path, base_load_id))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+    take_in_order(
+        spark,
+        source,
+        checkpoint_path,
+        lambda rows, batch: ingest_batch(rows, batch, raw_path, quarantine_path, base_load_id),
+        files_per_batch,
     )
-    query.awaitTermination()
 
 
 INGESTED_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())] + RAW_SCHEMA.fields)
