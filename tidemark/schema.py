@@ -49,15 +49,30 @@ FACT_COLUMNS: list[str] = [
 FACT_KEY: list[str] = ["id", "report_date"]
 
 # Numeric model inputs of the feature table, in model order.
-NUMERIC_FEATURES: list[str] = (
-    [
-        f"{c}"
-        for x in ("price", "cap", "volume")
-        for c in (x, f"lag_{x}_1d", f"lag_{x}_7d", f"{x}{AVG_SUFFIX}")
-    ]
-    + [f"{x}_diff_{s}" for x in ("price", "cap", "volume") for s in ("1d", "7d", "avg_7d")]
-    + ["rsi_7d"]
-)
+NUMERIC_FEATURES: list[str] = [
+    "price",
+    "lag_price_1d",
+    "lag_price_7d",
+    "price_moving_avg_7d",
+    "cap",
+    "lag_cap_1d",
+    "lag_cap_7d",
+    "cap_moving_avg_7d",
+    "volume",
+    "lag_volume_1d",
+    "lag_volume_7d",
+    "volume_moving_avg_7d",
+    "price_diff_1d",
+    "price_diff_7d",
+    "price_diff_avg_7d",
+    "cap_diff_1d",
+    "cap_diff_7d",
+    "cap_diff_avg_7d",
+    "volume_diff_1d",
+    "volume_diff_7d",
+    "volume_diff_avg_7d",
+    "rsi_7d",
+]
 
 MODEL_INPUTS: list[str] = ["coin_id"] + NUMERIC_FEATURES
 
