@@ -35,6 +35,19 @@ def test_constant_slots_are_template_and_varying_ones_content(spark):
     assert "Story 5 begins.\n\nIt goes on & on 5." in got[5] and "more 5" in got[5] and "more" not in got[6]
 
 
+def test_copies_of_a_page_do_not_make_articles_template(spark):
+    # Made-up host: one page many times, and other pages with five paragraphs and a recurring subheading each.
+    def page(i):
+        story = "".join(f"<p>Story {i}, part {k}.</p>" for k in range(5))
+        return f"<body><center>Made by us</center><h1>Title {i}</h1><h2>Part {i % 3}</h2>{story}{'<blockquote>Rare</blockquote>' if i == 1 else ''}</body>"
+
+    got = texts(spark, [(i, f"http://h.example/{i}", page(max(i - 1000, 0))) for i in range(1081)])
+    for i in (5, 1001, 1080):
+        k = max(i - 1000, 0)
+        parts = [f"Title {k}", f"Part {k % 3}", *(f"Story {k}, part {j}." for j in range(5)), *(["Rare"] if k == 1 else [])]
+        assert got[i].split("\n\n") == parts
+
+
 def test_marked_parts_are_left_out(spark):
     page = """<!doctype html><head><title>t</title><style>p{}</style></head><body><header>Top</header><nav>Menu</nav>
     <div class="side-bar sidebar"><div>Side</div></div><!-- <p>no</p> --><script>"</p>" <p>x</script>

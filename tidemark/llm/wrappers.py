@@ -4,17 +4,18 @@ Pages of one host come from few templates. Each page becomes a tree of its
 elements in which repeated siblings are one node, so the pages of a host share
 few different trees. These are aligned with the host's most common tree by
 simple tree matching, which gives every node the slot of the template that it
-fills. Over all pages of the host, a slot that keeps saying the same is
-template, and a slot whose text varies is content.
+fills. A text that recurs in its slot on most pages of the host is template;
+all other text is content. Pages that say the same count once, so a page that was
+fetched a thousand times doesn't make its own text template.
 
 Elements that never hold an article (menus, forms, scripts and the like, by
 their name or by what their class, id or role says) are left out while reading.
 
 Defined results for odd input: a null or empty page has no text; a page without
 a usable url belongs to a host of its own name, the empty one; a slot seen on
-fewer than ``LEAST_PAGES`` pages counts as content, as nothing can be compared;
-a host where every slot is constant keeps them all; repeated rows are read one
-by one; an empty table gives an empty result; other columns are ignored.
+fewer than ``LEAST_PAGES`` different pages counts as content, as nothing can be
+compared; a host where every text is template keeps them all; repeated rows each
+get their text; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.store import stored, table
 
 LEAST_PAGES = 5
-#: A slot is template if its different texts are at most this share of its uses.
-CONSTANT = 0.1
+#: A text is template if it stands on more than this share of the different pages that have its slot.
+RECURRING = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
@@ -213,24 +214,34 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch[["host", "tree"]].assign(slots=[align(t, m) for t, m in zip(batch["tree"], batch["template"])])
 
-    aligned = stored(trees.join(templates, "host").mapInPandas(slots, "host string, tree string, slots array<string>"), "page-slots")
-    uses = parsed.join(aligned, ["host", "tree"]).select("host", F.explode("blocks").alias("block"), "slots").select(
-        "host", F.col("slots")[F.col("block.node")].alias("slot"), F.xxhash64("block.text").alias("said")
+    aligned = trees.join(templates, "host").mapInPandas(slots, "host string, tree string, slots array<string>")
+    aligned = stored(aligned.withColumn("slots", F.transform("slots", lambda s: F.xxhash64(s))), "page-slots")
+
+    def says(block: Column) -> Column:
+        return F.struct(F.col("slots")[block["node"]].alias("slot"), F.xxhash64(block["text"]).alias("said"))
+
+    different = parsed.join(aligned, ["host", "tree"]).select(
+        "host", F.array_sort(F.array_distinct(F.transform("blocks", says))).alias("says")
+    ).distinct()
+    used = F.transform(F.array_distinct("says.slot"), lambda s: F.struct(s.alias("slot"), F.lit(None).cast("long").alias("said")))
+    counts = different.select("host", F.inline(F.concat("says", used))).groupBy("host", "slot", "said").agg(F.count("*").alias("pages"))
+    counts = stored(counts, "page-texts")
+    texts = counts.where("said IS NOT NULL")
+    slot_pages = counts.where(F.col("said").isNull() & (F.col("pages") >= LEAST_PAGES)).select("host", "slot", F.col("pages").alias("of_pages"))
+    recurring = (
+        texts.where(F.col("pages") > RECURRING * LEAST_PAGES).join(slot_pages, ["host", "slot"])
+        .where(F.col("pages") > RECURRING * F.col("of_pages"))
+        .groupBy("host").agg(F.collect_list(F.struct("slot", "said")).alias("template"))
     )
-    varying = (F.col("uses") < LEAST_PAGES) | (F.col("texts") > CONSTANT * F.col("uses"))
-    stats = uses.groupBy("host", "slot").agg(F.count("*").alias("uses"), F.approx_count_distinct("said").alias("texts"))
-    content = stats.groupBy("host").agg(F.collect_set(F.when(varying, F.col("slot"))).alias("content"))
-    kept = stored(
-        aligned.join(content, "host").select(
-            F.col("host").alias("of_host"), F.col("tree").alias("of_tree"),
-            F.transform("slots", lambda s: (F.size("content") == 0) | F.array_contains("content", s)).alias("kept"),
-        ),
-        "page-content",
+    template = recurring.join(texts.groupBy("host").agg(F.count("*").alias("texts")), "host").where(F.size("template") < F.col("texts"))
+    known = stored(
+        aligned.join(template.drop("texts"), "host").select(F.col("host").alias("of_host"), F.col("tree").alias("of_tree"), "slots", "template"),
+        "page-template",
     )
-    blocks = F.filter("blocks", lambda b: F.coalesce(F.col("kept")[b["node"]], F.lit(True)))
+    blocks = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.array_contains("template", says(b)))
     text = F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n")
     return (
-        parsed.join(kept, (F.col("host") == F.col("of_host")) & (F.col("tree") == F.col("of_tree")), "left")
+        parsed.join(known, (F.col("host") == F.col("of_host")) & (F.col("tree") == F.col("of_tree")), "left")
         .select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     )
 
