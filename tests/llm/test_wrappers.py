@@ -48,6 +48,12 @@ def test_copies_of_a_page_do_not_make_articles_template(spark):
         assert got[i].split("\n\n") == parts
 
 
+def test_a_recurring_paragraph_beside_the_article_is_template(spark):
+    # Made-up host whose notice is a paragraph like those of the article.
+    rows = [(i, f"http://h.example/{i}", f"<div><p>Story {i}.</p><p>It ends {i}.</p><p>All rights reserved.</p></div>") for i in range(8)]
+    assert texts(spark, rows) == {i: f"Story {i}.\n\nIt ends {i}." for i in range(8)}
+
+
 def test_marked_parts_are_left_out(spark):
     page = """<!doctype html><head><title>t</title><style>p{}</style></head><body><header>Top</header><nav>Menu</nav>
     <div class="side-bar sidebar"><div>Side</div></div><!-- <p>no</p> --><script>"</p>" <p>x</script>
