@@ -54,6 +54,19 @@ def test_a_recurring_paragraph_beside_the_article_is_template(spark):
     assert texts(spark, rows) == {i: f"Story {i}.\n\nIt ends {i}." for i in range(8)}
 
 
+def test_marked_wrappers_and_open_elements_keep_their_article():
+    # Made-up pages.
+    def blocks(page):
+        return [text for _, text in wrappers.read_page(page)[1]]
+
+    side = "<div class='sidebar'>Side</div>"
+    assert blocks(f"<div class='layout has-sidebar'>{side}<div class='post comments-open'><p>A long story</div></div>") == ["A long story"]
+    posts = "".join(f"<div class='post comments-open' id='post-{i}'>Story {i}</div>" for i in range(3))
+    assert blocks(f"<form>{side}{posts}</form>") == ["Story 0", "Story 1", "Story 2"]
+    assert blocks("<head><title>t</title><body><p>A story</p><ul><li class='share'>Share<li>Item<li class='share'><b>x<li>Last</ul>") == ["A story", "Item", "Last"]
+    assert blocks("<div><nav>Menu<ul><li>a</div><p>A story</p>") == ["A story"]
+
+
 def test_marked_parts_are_left_out(spark):
     page = """<!doctype html><head><title>t</title><style>p{}</style></head><body><header>Top</header><nav>Menu</nav>
     <div class="side-bar sidebar"><div>Side</div></div><!-- <p>no</p> --><script>"</p>" <p>x</script>

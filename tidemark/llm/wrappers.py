@@ -8,8 +8,11 @@ fills. A text that recurs in its slot on most pages of the host is template;
 all other text is content. Pages that say the same count once, so a page that was
 fetched a thousand times doesn't make its own text template.
 
-Elements that never hold an article (menus, forms, scripts and the like, by
-their name or by what their class, id or role says) are left out while reading.
+Elements that never hold an article by their name (menus, scripts and the like)
+are left out while reading. So are forms and elements whose class, id or role
+says that they surround an article, unless they hold most of the page's text, as
+a wrapper around the whole page does. An element without a closing tag ends where
+HTML ends it.
 
 Defined results for odd input: a null or empty page has no text; a page without
 a usable url belongs to a host of its own name, the empty one; a slot seen on
@@ -39,13 +42,23 @@ RAW = frozenset("script style textarea title noscript template iframe xmp".split
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split()
 )
-SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object select script style svg template textarea title".split())
+SKIPPED = frozenset("aside button dialog footer header iframe menu nav noscript object select script style svg template textarea title".split())
 #: Words in class, id or role that mark what surrounds an article.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies disqus footer gdpr masthead menu "
     "modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
-CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
+#: Elements inside a paragraph that don't end it, though they are no running text.
+PHRASING = frozenset("button iframe noscript object script select style svg template textarea title".split())
+#: Open elements that the start of an element ends.
+CLOSES = {
+    name: frozenset(ended.split())
+    for names, ended in {
+        "li": "li", "option": "option", "dt dd": "dt dd", "td th": "td th", "tr": "td th tr",
+        "thead tbody tfoot": "td th tr thead tbody tfoot caption colgroup",
+    }.items()
+    for name in names.split()
+}
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*+(?:>|\Z))|<[!?][^>]*+(?:>|\Z)""", re.S
@@ -53,44 +66,62 @@ _TAG = re.compile(
 _MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def _skipped(name: str, attributes: str, in_article: bool) -> bool:
-    if name in SKIPPED or (name == "header" and not in_article):
-        return True
+#: Number of the mark of places whose text is never read.
+UNREAD = -1
+
+
+def _surrounds(name: str, attributes: str) -> frozenset[str] | None:
+    """What an element says about itself if that marks it as surroundings of an article."""
+    if name == "form":
+        return frozenset()
     if "=" not in attributes or name in ("html", "body", "article", "main"):
-        return False
-    said = " ".join(a or b or c for a, b, c in _MARKED.findall(attributes))
-    return bool(said) and not MARKS.isdisjoint(re.split(r"[^a-z]+", said.lower()))
+        return None
+    words = frozenset(re.split(r"[^a-z]+", " ".join(a or b or c for a, b, c in _MARKED.findall(attributes)).lower()))
+    return None if MARKS.isdisjoint(words) else words
+
+
+def _left_out(above: list[int], sizes: list[int]) -> list[bool]:
+    """Per mark whether its text is left out: it, or one around it, holds at most half of the page's text."""
+    held = list(sizes)
+    for mark in range(len(above) - 1, 0, -1):
+        held[above[mark]] += held[mark]
+    out = [False]
+    for mark in range(1, len(above)):
+        out.append(out[above[mark]] or 2 * held[mark] <= held[0])
+    return out
 
 
 def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
     """The folded tree of a page and its blocks of text, each with its node.
 
-    The tree is written in preorder as ``depth:name`` items; siblings of one
-    name are one node.
+    The tree is written in preorder as ``parent:name`` items; siblings of one
+    name are one node. Siblings with one name and the same marks are judged
+    together.
     """
     source = source or ""
     nodes: dict[tuple[int, str], int] = {}
     parents = [-1]
     names = ["#page"]
-    stack = [("#page", 0)]
-    blocks: list[tuple[int, str]] = []
-    text: list[str] = []
-    skipping: str | None = None
-    depth = 0
+    marks: dict[tuple[int, int, str, frozenset[str]], int] = {}
+    above, sizes = [0], [0]
+    places = {(0, 0)}
+    stack = [("#page", 0, 0)]
+    blocks: list[tuple[int, list[tuple[int, str]]]] = []
+    text: list[tuple[int, str]] = []
 
     def end_block() -> None:
         if text:
-            words = " ".join(html.unescape("".join(text)).split())
-            if words:
-                node = next(n for name, n in reversed(stack) if name not in INLINE)
-                blocks.append((node, words))
+            if any(not piece.isspace() for _, piece in text):
+                blocks.append((next(n for name, n, _ in reversed(stack) if name not in INLINE), text.copy()))
             text.clear()
 
     at = 0
     while True:
         found = _TAG.search(source, at)
-        if skipping is None:
-            text.append(source[at : found.start() if found else len(source)])
+        mark = stack[-1][2]
+        if mark != UNREAD and (piece := source[at : found.start() if found else len(source)]):
+            text.append((mark, piece))
+            sizes[mark] += len(piece.strip())
         if not found:
             break
         at = found.end()
@@ -101,44 +132,64 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
         if name in RAW and not closing:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])|\Z", re.I).search(source, at)
             at = end.start()
-        if skipping is not None:
-            if name == skipping and name not in VOID:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipping = None
+        if name == "head":
             continue
         if name == "br":
-            text.append(" ")
+            if mark != UNREAD:
+                text.append((mark, " "))
             continue
-        if name not in INLINE:
+        if name not in INLINE and mark != UNREAD:
             end_block()
         if closing:
-            if any(name == n for n, _ in stack[1:]):
-                while stack.pop()[0] != name:
-                    pass
+            opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            if opened and name in INLINE and any(n not in INLINE for n, _, _ in stack[opened + 1 :]):
+                del stack[opened]
+            elif opened:
+                del stack[opened:]
             continue
-        if name in VOID:
-            continue
-        if _skipped(name, rest, any(n in ("article", "main") for n, _ in stack)):
-            skipping, depth = name, 1
+        if name in VOID or (name == "svg" and rest.endswith("/>")):
             continue
         if name not in INLINE:
-            open_p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p"), 0)
-            if open_p and all(n in INLINE for n, _ in stack[open_p + 1 :]):
-                del stack[open_p:]
-            if name in CLOSED_BY_SAME and stack[-1][0] == name:
-                stack.pop()
-            parent = next(n for tag, n in reversed(stack) if tag not in INLINE)
-            node = nodes.get((parent, name))
-            if node is None:
-                node = nodes[parent, name] = len(names)
-                names.append(name)
-                parents.append(parent)
-            stack.append((name, node))
-        else:
-            stack.append((name, -1))
+            if name not in PHRASING:
+                open_p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
+                if stack[open_p][0] == "p":
+                    del stack[open_p:]
+            while name in CLOSES:
+                last = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
+                if stack[last][0] not in CLOSES[name]:
+                    break
+                del stack[last:]
+        mark = stack[-1][2]
+        if mark == UNREAD or name in SKIPPED and (name != "header" or all(n not in ("article", "main") for n, _, _ in stack)):
+            stack.append((name, -1, UNREAD))
+            continue
+        parent = next(n for tag, n, _ in reversed(stack) if tag not in INLINE)
+        words = _surrounds(name, rest)
+        if words is not None:
+            key = (mark, parent, name, words)
+            if key not in marks:
+                marks[key] = len(above)
+                above.append(mark)
+                sizes.append(0)
+            mark = marks[key]
+        if name in INLINE:
+            stack.append((name, -1, mark))
+            continue
+        node = nodes.get((parent, name))
+        if node is None:
+            node = nodes[parent, name] = len(names)
+            names.append(name)
+            parents.append(parent)
+        places.add((node, mark))
+        stack.append((name, node, mark))
     end_block()
-    return " ".join(f"{p}:{n}" for p, n in zip(parents, names)), blocks
+
+    out = _left_out(above, sizes)
+    number = {node: i for i, node in enumerate(sorted({node for node, mark in places if not out[mark]}))}
+    tree = " ".join(f"{number.get(parents[node], -1)}:{names[node]}" for node in number)
+    said = ((node, "".join(piece for mark, piece in pieces if not out[mark])) for node, pieces in blocks)
+    plain = ((node, " ".join(html.unescape(words).split())) for node, words in said)
+    return tree, [(number[node], words) for node, words in plain if words]
 
 
 def align(tree: str, template: str) -> list[str]:
