@@ -73,3 +73,12 @@ def test_terms_that_give_a_value_away(spark):
     text = {r.doc_id: r.text for r in clean.collect()}
     assert clean.columns == docs.columns and text[999] == "Where is [word] now?" and text[100] == rows[40][1]
     assert text[0] == "Write to [word] at [email] about item 0"
+
+
+def test_terms_far_from_the_value_count(spark):
+    # Made-up people: the nickname stands sentences away from the address, or in a text without spaces.
+    far = "This sentence only keeps the two of them well apart from each other. " * 3
+    rows = [(i, f"Zorbo wrote item {i}. {far}Answers go to zed@mail.example") for i in range(20)]
+    rows += [(100 + i, f"佐藤太郎。{'この文は長いだけです、' * 9}+1 555 010 9999") for i in range(20)]
+    rows += [(200 + i, f"Someone wrote item {i}. {far}Answers go nowhere, この文は長いだけです") for i in range(200)]
+    assert {(r.term, r.kind, r.share) for r in disclosure.telling_terms(documents(spark, rows)).collect()} == {("zorbo", "email", 1.0), ("佐藤太郎", "phone", 1.0)}

@@ -1,14 +1,15 @@
 """Personal data, and the terms that give it away.
 
 Four kinds of personal data are found by pattern. The corpus then tells which
-ordinary words reveal a person: for a word near a protected value, the pointwise
-mutual information of the two is compared with all the information that the
-value carries. A word that gives away more than ``disclosure`` of it is as
+ordinary words reveal a person: for a word in documents with a protected value,
+the pointwise mutual information of the two is compared with all the information
+that the value carries. A word that gives away more than ``disclosure`` of it is as
 telling as the value itself; it is marked wherever it stands, and sanitising
 removes it or leaves only what kind of value it belonged to.
 
-Everything is column expressions. Counts cover every document; only words close
-to a protected value are paired with it, so pairs grow with the values found.
+Everything is column expressions. Words and values are counted together over
+whole documents, wherever they stand. Words that are too common to pass, or stand
+too often in documents without any repeated value, are left out before pairing.
 
 Defined results for odd input: a null text counts as empty; repeated rows are
 searched one by one, and count as documents; rows with a null identifier are
@@ -35,8 +36,6 @@ KINDS = {
 TERM = "term"
 BYTE_PART = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5]|(?<=0))"
 WORD = r"\p{L}[\p{L}\p{M}]{2,}+"
-#: Characters on either side of a value in which words are taken to be about it.
-NEAR = 48
 LEAST_DOCUMENTS = 3
 DISCLOSURE = 0.95
 
@@ -53,22 +52,15 @@ def _holds(kind: Column, match: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: Column) -> Column:
-    """Matches of one kind in order, each with what stands before and after it; null if none.
+    """Matches of one kind in order, each with the length of what stands before it; null if none.
 
     Splitting at a pattern gives the gaps between its matches, so places follow
     from lengths.
     """
-    gaps = F.split(text, pattern, -1)
-    zipped = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"), gaps.alias("gap"), F.slice(gaps, 2, F.size(gaps)).alias("next"))
+    zipped = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("gap"))
 
     def row(r: Column, i: Column) -> Column:
-        before, after = r["gap"], r["next"]
-        near = F.concat_ws(
-            " ",
-            F.when(F.length(before) > NEAR, F.regexp_replace(F.right(before, F.lit(NEAR)), r"^\S*", "")).otherwise(before),
-            F.when(F.length(after) > NEAR, F.regexp_replace(F.left(after, F.lit(NEAR)), r"\S*$", "")).otherwise(after),
-        )
-        return F.struct(F.lit(kind).alias("kind"), i.alias("i"), r["match"].alias("match"), F.length(before).alias("gap"), near.alias("near"))
+        return F.struct(F.lit(kind).alias("kind"), i.alias("i"), r["match"].alias("match"), F.length(r["gap"]).alias("gap"))
 
     return F.when(F.rlike(text, pattern), F.filter(F.transform(zipped, row), lambda r: r["match"].isNotNull()))
 
@@ -88,25 +80,44 @@ def _distinct_words(text: Column) -> Column:
 def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Words that reveal a protected value: term, kind of value, and ``share``, the part of its documents that hold the value."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select(F.monotonically_increasing_id().alias("row"), text.alias("text")).select("row", F.explode(_found(F.col("text"))).alias("m"))
-    found = found.where(_holds(F.col("m.kind"), F.col("m.match")))
-    value = F.when(F.col("m.kind") == "email", F.lower("m.match")).otherwise(F.regexp_replace("m.match", "[^0-9.]", ""))
-    near = stored(
-        found.select("row", F.col("m.kind").alias("kind"), value.alias("value"), _distinct_words(F.col("m.near")).alias("words")), "protected"
+
+    def value(m: Column) -> Column:
+        plain = F.when(m["kind"] == "email", F.lower(m["match"])).otherwise(F.regexp_replace(m["match"], "[^0-9.]", ""))
+        return F.struct(m["kind"].alias("kind"), plain.alias("value"))
+
+    found = F.filter(_found(text), lambda m: _holds(m["kind"], m["match"]))
+    around = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, KINDS["email"], " ")).otherwise(text)
+    held = stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), F.array_distinct(F.transform(found, value)).alias("values"), _distinct_words(around).alias("words")
+        ),
+        "document-words",
+    )
+    total = held.count()
+    each = held.select("row", F.inline("values"))
+    repeated = each.groupBy("kind", "value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= least_documents)
+    by_row = each.join(repeated, ["kind", "value"]).groupBy("row").agg(F.collect_list(F.struct("kind", "value", "with_value")).alias("repeated"))
+    holding = stored(held.where(F.size("values") > 0).select("row", "words").join(by_row, "row"), "repeated-values")
+
+    # No value can lift a term over the limit if less than this share of the term's documents hold a repeated value.
+    least_share = (least_documents / max(total, least_documents)) ** (1 - disclosure) * (1 - 1e-9)
+    uses = held.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    inside = holding.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("inside")).where(F.col("inside") >= least_documents)
+    possible = stored(uses.join(inside, "term").where(F.col("inside") >= least_share * F.col("with_term")).drop("inside"), "possible-terms")
+
+    most = F.col("with_value") * F.pow(F.lit(total) / F.col("with_value"), F.lit(1 - disclosure)) * (1 + 1e-9)
+    pairs = (
+        holding.select(F.explode("words").alias("term"), "repeated").join(possible, "term")
+        .select("term", "with_term", F.inline("repeated")).where(F.col("with_term") <= most)
+        .groupBy("term", "with_term", "kind", "value", "with_value").agg(F.count("*").alias("together"))
+        .where(F.col("together") >= least_documents)
     )
-    values = near.groupBy("kind", "value").agg(F.count_distinct("row").alias("with_value"))
-    pairs = near.select("row", "kind", "value", F.explode("words").alias("term")).distinct()
-    pairs = stored(pairs.groupBy("term", "kind", "value").agg(F.count("*").alias("together")).where(F.col("together") >= least_documents), "near-terms")
-    words = docs.select(F.explode(_distinct_words(text)).alias("term"))
-    uses = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(docs.count())
-    given_away = F.log2(F.col("together") * total / (F.col("with_term") * F.col("with_value")))
-    carried = F.log2(total / F.col("with_value"))
+    given_away = F.log2(F.col("together") * F.lit(total) / (F.col("with_term") * F.col("with_value")))
+    carried = F.log2(F.lit(total) / F.col("with_value"))
     return stored(
-        pairs.join(uses, "term").join(values, ["kind", "value"])
-        .where((carried > 0) & (given_away >= F.lit(disclosure) * carried))
-        .groupBy("term").agg(F.max(F.struct(F.col("together") / F.col("with_term"), "kind")).alias("best"))
-        .select("term", F.col("best.kind").alias("kind"), F.least(F.col("best.col1"), F.lit(1.0)).alias("share")),
+        pairs.where((carried > 0) & (given_away >= F.lit(disclosure) * carried))
+        .groupBy("term").agg(F.max(F.struct((F.col("together") / F.col("with_term")).alias("share"), "kind")).alias("best"))
+        .select("term", "best.kind", "best.share"),
         "telling-terms",
     )
 
