@@ -26,5 +26,11 @@ def test_odd_rows(spark):
     got = {(r.doc_id): (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_groups(docs).collect()}
     assert got == {1: (2, 2, False), 2: (2, 2, True), 3: (3, 1, True), 4: (5, 2, False), 5: (5, 2, True), 6: (6, 3, True), None: (6, 3, False)}
     kept = exact_dedup.without_copies(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 5, 6, 6]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 5, 6]
     assert exact_dedup.exact_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_text_stays_whatever_the_identifiers(spark):
+    docs = documents(spark, [(None, "a"), (None, "b"), (5, "b"), (7, "c"), (7, "d"), (8, "d"), (9, "e"), (9, "e")])
+    kept = exact_dedup.without_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a"), (5, "b"), (7, "c"), (8, "d"), (9, "e")]

@@ -76,7 +76,7 @@ def test_odd_rows(spark):
     assert got[6] == (7, 1, 1, False) and got[7] == (7, 1, 1, True)
     assert got[8] == (8, 2, 0, True) and all(got[i] == (i, 1, 0, True) for i in (1, 2, 3))
     kept = near_dup.without_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.count() == 8
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 5, 7, 8]
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -94,3 +94,10 @@ def test_components_of_a_long_chain(spark):
 def test_shingles_do_not_depend_on_place_of_word():
     a, b = near_dup.shingles("a b c d e f"), near_dup.shingles("zz a b c d e")
     assert len(np.intersect1d(a, b)) == 1
+
+
+def test_one_row_of_each_class_stays_whatever_the_identifiers(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = documents(spark, [(None, a), (7, b), (7, c), (8, c + " end"), (9, a), (9, a)])
+    kept = near_dup.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(7, b), (8, c + " end"), (9, a)]

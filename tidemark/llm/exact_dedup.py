@@ -10,7 +10,7 @@ merged key has at most ``fan_in`` rows.
 Defined results for odd input: a null text counts as an empty one; a null
 identifier loses to any other and stays only where its whole group has none;
 rows repeated with the same identifier count as rows of the group and share
-one verdict; an empty table gives an empty result; other columns are ignored.
+one verdict, though only one of them stays when copies are removed; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.store import stored, table
+from tidemark.llm.store import numbered, stored, table
 
 #: A text is known by its SHA-256 digest, checked by its length in bytes.
 KEY = ["digest", "text_bytes"]
@@ -77,9 +77,11 @@ def exact_groups(docs: DataFrame, fan_in: int = 8) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row stands for, columns unchanged."""
-    dropped = stored(exact_groups(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """One row of ``docs`` for each text, that with the largest ``doc_id``, columns unchanged."""
+    rows = numbered(docs)
+    groups = exact_groups(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    dropped = stored(groups.where("not kept").select("doc_id.row"), "copies")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

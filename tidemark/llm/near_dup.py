@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.store import stored, table
+from tidemark.llm.store import numbered, stored, table
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -248,9 +248,15 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, columns unchanged."""
-    dropped = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each class, that with the largest ``doc_id``, columns unchanged.
+
+    Rows are compared one by one, whatever their identifiers.
+    """
+    rows = numbered(docs)
+    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "class_id")
+    best = classes.join(rows.select("row", "doc.doc_id"), "row").groupBy("class_id").agg(F.max(F.struct("doc_id", "row")).alias("best"))
+    dropped = stored(rows.select("row").join(best.select("best.row"), "row", "left_anti"), "near-dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
