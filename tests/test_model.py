@@ -133,6 +133,21 @@ def test_grid_search_chooses_one(spark, planted):
     assert [r for r in res if r.chosen][0].candidate_id == best.candidate_id
 
 
+def test_grid_search_scores_every_row_of_a_fold(spark, planted):
+    """Fits may take a sample of the rows; accuracy covers the whole fold all the same."""
+    folded = tr.stratified_folds(planted.where("split = 'train'"))
+    coins = M.training_coins(folded)
+    index = {coin: i for i, coin in enumerate(coins)}
+    res = M.grid_search(spark, folded, [M.Candidate(1, 3, 2, 0.3)], coins=coins, max_rows=60).first()
+    sample, every = M.fit_sample(folded, ["fold"], 60), M.fit_sample(folded, ["fold"])
+    edges = boosting.bin_edges(M._inputs(sample, index))
+    for f, accuracy in enumerate(res.fold_accuracy):
+        rest, own = sample[sample["fold"] != f], every[every["fold"] == f]
+        trees = boosting.fit_trees(boosting.binned(M._inputs(rest, index), edges), rest[M.LABEL].to_numpy(float), 3, 2, 0.3)
+        up = trees.probability(boosting.binned(M._inputs(own, index), edges)) > 0.5
+        assert len(own) > 12 and accuracy == pytest.approx((up == (own[M.LABEL] == 1)).mean())
+
+
 def test_coins_are_indexed_over_all_training_rows(spark):
     """A coin that appears only in the test rows has the same index for the model."""
     rows = feature_rows(spark, 20).unionByName(feature_rows(spark, 3, dt.date(2026, 1, 1)).withColumn("coin_id", F.lit("0-late")))

@@ -7,7 +7,8 @@ features, which may be NULL.
 A fit works on at most ``MAX_FIT_ROWS`` labelled rows, drawn by a hash over all
 dates; everything else, such as scoring, covers every row. Those rows are
 binned once and sent to the workers, and every (fold, depth, learning rate) of
-the grid search is one Spark task. Boosting is sequential and deterministic, so
+the grid search is one Spark task. The fitted trees then score every row of
+their fold where it lies. Boosting is sequential and deterministic, so
 the first k trees of a fit are the k-tree model: candidates that differ only in
 their number of trees share one fit per fold.
 """
@@ -15,6 +16,7 @@ their number of trees share one fit per fold.
 from __future__ import annotations
 
 import json
+import pickle
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -145,32 +147,51 @@ def grid_search(
     """
     coins = training_coins(folded) if coins is None else coins
     sample = fit_sample(folded, ["fold"], max_rows)
-    inputs = _inputs(sample, {coin: i for i, coin in enumerate(coins)})
-    codes, label, fold = binned(inputs, bin_edges(inputs)), sample[LABEL].to_numpy(dtype=np.float64), sample["fold"].to_numpy()
+    index = {coin: i for i, coin in enumerate(coins)}
+    inputs = _inputs(sample, index)
+    edges = bin_edges(inputs)
+    codes, label, fold = binned(inputs, edges), sample[LABEL].to_numpy(dtype=np.float64), sample["fold"].to_numpy()
     shared = spark.sparkContext.broadcast((codes, label, fold))
     settings: dict[tuple[int, float], set[int]] = {}
     for c in candidates:
         settings.setdefault((c.max_depth, c.learning_rate), set()).add(c.n_trees)
     tasks = [(f, depth, rate, sorted(counts)) for (depth, rate), counts in sorted(settings.items(), reverse=True) for f in range(n_folds)]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, label, fold = shared.value
         for batch in batches:
             for task in batch.itertuples(index=False):
                 rest = fold != task.fold
                 trees = fit_trees(codes[rest], label[rest], max(task.counts), task.max_depth, task.learning_rate)
-                found = staged_accuracy(trees, codes[~rest], label[~rest], list(task.counts))
-                yield pd.DataFrame({
-                    "fold": task.fold, "max_depth": task.max_depth, "learning_rate": task.learning_rate,
-                    "n_trees": list(found), "accuracy": list(found.values()),
-                })
+                yield pd.DataFrame({"fold": [task.fold], "max_depth": task.max_depth, "learning_rate": task.learning_rate, "trees": [pickle.dumps(trees)]})
 
     fits = spark.createDataFrame(tasks, "fold int, max_depth int, learning_rate double, counts array<int>").repartition(len(tasks))
-    scores = fits.mapInPandas(run, "fold int, max_depth int, learning_rate double, n_trees int, accuracy double").collect()
+    fitted = fits.mapInPandas(fit, "fold int, max_depth int, learning_rate double, trees binary").collect()
+    scorers = spark.sparkContext.broadcast([(r.fold, r.max_depth, r.learning_rate, bytes(r.trees)) for r in fitted])
+
+    def count_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        models = [(f, depth, rate, pickle.loads(trees)) for f, depth, rate, trees in scorers.value]
+        for batch in batches:
+            codes, label, fold = binned(_inputs(batch, index), edges), batch[LABEL].to_numpy(dtype=np.float64), batch["fold"].to_numpy()
+            for f, depth, rate, trees in models:
+                own = fold == f
+                if own.any():
+                    found = staged_accuracy(trees, codes[own], label[own], sorted(settings[depth, rate]))
+                    yield pd.DataFrame({
+                        "fold": f, "max_depth": depth, "learning_rate": rate, "n_trees": list(found),
+                        "hits": [round(share * int(own.sum())) for share in found.values()], "scored": int(own.sum()),
+                    })
+
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    scores = (
+        folded.select("coin_id", *NUMERIC_FEATURES, LABEL, "fold").repartition(spread)
+        .mapInPandas(count_hits, "fold int, max_depth int, learning_rate double, n_trees int, hits long, scored long")
+        .groupBy("n_trees", "max_depth", "learning_rate", "fold").agg((F.sum("hits") / F.sum("scored")).alias("accuracy")).collect()
+    )
     by_fold = {(r.n_trees, r.max_depth, r.learning_rate, r.fold): r.accuracy for r in scores}
     rows = []
     for c in candidates:
-        each = [by_fold[c.n_trees, c.max_depth, c.learning_rate, f] for f in range(n_folds)]
+        each = [by_fold.get((c.n_trees, c.max_depth, c.learning_rate, f), 0.0) for f in range(n_folds)]
         rows.append((c.candidate_id, c.n_trees, c.max_depth, c.learning_rate, each, sum(each) / n_folds))
     table = spark.createDataFrame(
         rows,
