@@ -8,7 +8,8 @@ shorter token otherwise. Whether two adjacent tokens are compatible is decided
 once and remembered. The ids equal those of merging pairs by rank.
 
 A text is first cut by the split pattern and every piece is encoded alone;
-the ids of frequent pieces are remembered up to a fixed number per worker.
+ids of pieces and decisions over token pairs are remembered up to a fixed
+number per worker.
 
 Defined results for odd input: a null text counts as empty and has no ids;
 lone surrogates are replaced as in UTF-8 encoding with ``replace``; repeated
@@ -21,11 +22,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +35,11 @@ from tidemark.llm.store import table
 #: How the texts of the published rank files are cut into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 500_000
+#: Pieces, and pairs of adjacent tokens, that a worker remembers; it starts anew when they are full.
+REMEMBERED = 100_000
 LONGEST_REMEMBERED = 64
+#: Texts that a worker holds as Python objects at a time.
+SLICE = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -99,6 +103,8 @@ class BytePairEncoder:
                 pair = (last, token)
                 fits = compatible.get(pair)
                 if fits is None:
+                    if len(compatible) >= REMEMBERED:
+                        compatible.clear()
                     fits = compatible[pair] = self._fits(last, token)
                 if fits:
                     ids.append(token)
@@ -143,33 +149,34 @@ def worker_encoder(ranks_path: str) -> BytePairEncoder:
     return _ENCODERS[key]
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document: doc_id and ``ids``, its token ids as little-endian unsigned 32-bit integers."""
+def _sliced(docs: DataFrame, ranks_path: str, schema: str, columns: dict[str, pa.DataType], row: Callable[[BytePairEncoder, str | None], tuple]) -> DataFrame:
+    """doc_id and what ``row`` makes of each text, a few texts at a time."""
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks_path)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encoder.encode(t) for t in batch["text"]]})
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                found = zip(*(row(encoder, text) for text in part.column(1).to_pylist()))
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(f, t) for f, t in zip(found, columns.values()))], ["doc_id", *columns])
+
+    return docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(text AS string) AS text").mapInArrow(encode, f"doc_id long, {schema}")
 
-    return docs.selectExpr("doc_id", "cast(text AS string) AS text").mapInPandas(encode, "doc_id long, ids binary")
+
+def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Per document: doc_id and ``ids``, its token ids as little-endian unsigned 32-bit integers."""
+    return _sliced(docs, ranks_path, "ids binary", {"ids": pa.binary()}, lambda encoder, text: (encoder.encode(text),))
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode and decode every text: doc_id, n_tokens, ids_sha256 and decoded_sha256."""
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = worker_encoder(ranks_path)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids = encoder.encode(text)
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy())
-
-    return docs.selectExpr("doc_id", "cast(text AS string) AS text").mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    def digest(encoder: BytePairEncoder, text: str | None) -> tuple[int, str, str]:
+        ids = encoder.encode(text)
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()
+
+    columns = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    return _sliced(docs, ranks_path, "n_tokens long, ids_sha256 string, decoded_sha256 string", columns, digest)
 
 
 def byte_pair_encoding_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
