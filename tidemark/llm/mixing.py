@@ -10,8 +10,8 @@ shards. Rows are finally shuffled inside their shard.
 
 What decides over a document is where it stands in its source's permuted
 order, so texts are never joined by identifier: the table of blocks is all
-that the documents meet. That table has at most ``blocks`` rows and one more
-per source and pass, however large the corpus is.
+that the documents meet. It has a few rows for each output shard, and shards
+hold about four million words each, however large the corpus is.
 
 Defined results for odd input: a null text has no words; rows without a source
 form the last source; a source without words has a target of 0 and gives
@@ -33,8 +33,10 @@ WEIGHTS = (3, 1, 2)
 #: Words of the mix as a share of all words, and the most passes over a source.
 SHARE = 1.5
 MOST_PASSES = 2
+#: Words of the mix in one output shard, on average, and the least number of blocks in all and for each shard.
+SHARD_WORDS = 4_000_000
 BLOCKS = 4096
-SHARDS = 32
+SHARD_BLOCKS = 8
 
 
 def words(text: Column) -> Column:
@@ -124,18 +126,21 @@ def splitting_tree(plan_rows: DataFrame, shards: int) -> DataFrame:
 
 
 def mixed(
-    docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE, most: int = MOST_PASSES, blocks: int = BLOCKS, shards: int = SHARDS,
+    docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE, most: int = MOST_PASSES, blocks: int = BLOCKS, shards: int | None = None,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` with what the mix takes of each row.
 
     Adds to the row: size and source_size in words, target of its source,
     shards (one for each time that the row is taken) and taken (words, repeats
-    counted). ``sizes`` (doc_id, source, size) saves counting words again.
+    counted). ``sizes`` (doc_id, source, size) saves counting words again. The
+    number of shards, a power of two, follows from the words unless it is given.
     """
     if sizes is None:
         sizes = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), words(F.col("text")).alias("size")), "mix-sizes")
-    rows = plan(sizes, weights, share, most, blocks)
+    if shards is None:
+        shards = 1 << int(share * (sizes.agg(F.sum("size")).first()[0] or 0) / SHARD_WORDS).bit_length()
+    rows = plan(sizes, weights, share, most, max(blocks, SHARD_BLOCKS * shards))
     dealt = stored(splitting_tree(rows, shards), "mix-blocks")
     dealt = dealt.select(F.col("source").alias("dealt_source"), F.col("block").alias("dealt_block"), "dealt")
     in_cut = (F.col("block") < F.col("cut_block")) | ((F.col("block") == F.col("cut_block")) & (F.col("place") <= F.col("cut_place")))
