@@ -2,7 +2,7 @@
 
 Phrases of two and three words are counted in counting quotient filters:
 
-1. Texts are read in shards of about a million words. A shard numbers its own
+1. Texts are read in shards of about two million words. A shard numbers its own
    words, and keeps the numbers in place of the text.
 2. Words that occur often enough in the whole corpus get a corpus-wide number.
    No phrase can be more frequent than its rarest word, so the others only
@@ -44,7 +44,7 @@ MOST = 2000
 ABSORBED_PERCENT = 50
 UNKNOWN = "und"
 #: Words of a shard, and phrases of one quotient at most, on average.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 2_000_000
 QUOTIENT_PHRASES = 2_000_000
 FEWEST_QUOTIENT_BITS = 6
 
@@ -111,27 +111,47 @@ def frequent_words(words: DataFrame, least: int) -> DataFrame:
     return stored(often.join(parts, "part").select("lang", "word", "f", (F.col("start") + inside + 1).alias("id")), "phrases-vocabulary")
 
 
+def width_of(bits: int) -> int:
+    """Bits of the permuted low part of an entry, for words of so many bits."""
+    return min(max(3 * bits, 32), 64)
+
+
 def packed(words: np.ndarray, bits: int) -> list[np.ndarray]:
     """Entries of phrases (three columns of word numbers, 0 for none): a permuted low part and, for large vocabularies, a high part."""
     first, second, third = words.T.astype(np.uint64)
     low = third | second << np.uint64(bits) | first << np.uint64(2 * bits)
+    half, mask = np.uint64((width_of(bits) + 1) // 2), np.uint64((1 << width_of(bits)) - 1)
     for factor in _FACTORS:
-        low = (low ^ (low >> np.uint64(32))) * np.uint64(factor)
-    low ^= low >> np.uint64(32)
+        low = (low ^ (low >> half)) * np.uint64(factor) & mask
+    low ^= low >> half
     return [low] if 3 * bits <= 64 else [low, first >> np.uint64(64 - 2 * bits)]
 
 
 def unpacked(entries: list[np.ndarray], bits: int) -> np.ndarray:
     """The word numbers of entries: the inverse of ``packed``."""
-    low = entries[0] ^ (entries[0] >> np.uint64(32))
+    half, mask = np.uint64((width_of(bits) + 1) // 2), np.uint64((1 << width_of(bits)) - 1)
+    low = entries[0] ^ (entries[0] >> half)
     for factor in reversed(_FACTORS):
-        low = low * np.uint64(pow(factor, -1, 1 << 64))
-        low ^= low >> np.uint64(32)
-    mask = np.uint64((1 << bits) - 1)
+        low = low * np.uint64(pow(factor, -1, 1 << 64)) & mask
+        low ^= low >> half
+    word = np.uint64((1 << bits) - 1)
     first = low >> np.uint64(2 * bits)
     if len(entries) > 1:
         first |= entries[1] << np.uint64(64 - 2 * bits)
-    return np.column_stack([first & mask, low >> np.uint64(bits) & mask, low & mask])
+    return np.column_stack([first & word, low >> np.uint64(bits) & word, low & word])
+
+
+def as_bytes(remainders: np.ndarray, width: int) -> bytes:
+    """Integers of ``width`` bits in as few whole bytes as hold them."""
+    return remainders.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : -(-width // 8)].tobytes()
+
+
+def from_bytes(data: bytes, width: int) -> np.ndarray:
+    """The inverse of ``as_bytes``."""
+    size = -(-width // 8)
+    whole = np.zeros((len(data) // size, 8), dtype=np.uint8)
+    whole[:, :size] = np.frombuffer(data, dtype=np.uint8).reshape(-1, size)
+    return whole.view("<u8").ravel()
 
 
 def summed(entries: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -155,7 +175,7 @@ def phrases_of(text: np.ndarray) -> np.ndarray:
 
 def filters(coded: DataFrame, bits: int, quotient_bits: int) -> DataFrame:
     """One filter for each quotient of each shard: quotient, and the remainders, high parts and counters of its entries."""
-    shift = np.uint64(64 - quotient_bits)
+    rest = width_of(bits) - quotient_bits
 
     def count_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,12 +189,11 @@ def filters(coded: DataFrame, bits: int, quotient_bits: int) -> DataFrame:
                 entries = [np.repeat(e, copies) for e in entries]
                 left = np.full(len(entries[0]), 255, dtype=np.uint8)
                 left[np.cumsum(copies) - 1] = counts - 255 * (copies - 1)
-                quotients, starts = np.unique(entries[0] >> shift, return_index=True)
-                entries[0] &= (np.uint64(1) << shift) - np.uint64(1)
+                quotients, starts = np.unique(entries[0] >> np.uint64(rest), return_index=True)
                 cut = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(left)])]
                 yield pd.DataFrame({
-                    "quotient": quotients.astype(np.int64), "remainders": [entries[0][c].tobytes() for c in cut],
-                    "highs": [entries[1][c].tobytes() if len(entries) > 1 else b"" for c in cut], "counts": [left[c].tobytes() for c in cut],
+                    "quotient": quotients.astype(np.int64), "remainders": [as_bytes(entries[0][c] & np.uint64((1 << rest) - 1), rest) for c in cut],
+                    "highs": [as_bytes(entries[1][c], 64) if len(entries) > 1 else b"" for c in cut], "counts": [left[c].tobytes() for c in cut],
                 })
 
     return coded.mapInPandas(count_phrases, "quotient long, remainders binary, highs binary, counts binary")
@@ -182,7 +201,7 @@ def filters(coded: DataFrame, bits: int, quotient_bits: int) -> DataFrame:
 
 def merged(found: DataFrame, bits: int, quotient_bits: int, least: int) -> DataFrame:
     """Phrases with at least ``least`` occurrences over all filters: first, second, third (0 for none) and a."""
-    shift = np.uint64(64 - quotient_bits)
+    rest = width_of(bits) - quotient_bits
 
     def total(waiting: list) -> tuple[list[np.ndarray], np.ndarray]:
         return summed([np.concatenate(e) for e in zip(*(entries for entries, _ in waiting))], np.concatenate([counts for _, counts in waiting]))
@@ -190,18 +209,18 @@ def merged(found: DataFrame, bits: int, quotient_bits: int, least: int) -> DataF
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         for quotient, group in groupby(rows, key=lambda row: row.quotient):
-            waiting, size = [], 0
+            waiting, held = [], 0
             for row in group:
-                entries = [np.frombuffer(part, dtype=np.uint64) for part in (row.remainders, row.highs) if part]
+                entries = [from_bytes(part, size) for part, size in ((row.remainders, rest), (row.highs, 64)) if part]
                 waiting.append((entries, np.frombuffer(row.counts, dtype=np.uint8).astype(np.int64)))
-                size += len(row.counts)
-                if size > 2 * QUOTIENT_PHRASES:
+                held += len(row.counts)
+                if held > 2 * QUOTIENT_PHRASES:
                     waiting = [total(waiting)]
-                    size = len(waiting[0][1]) // 2
+                    held = len(waiting[0][1]) // 2
             entries, counts = total(waiting)
             often = counts >= least
             entries = [e[often] for e in entries]
-            entries[0] = entries[0] | np.uint64(quotient) << shift
+            entries[0] = entries[0] | np.uint64(quotient << rest)
             yield pd.DataFrame(unpacked(entries, bits).astype(np.int64), columns=["first", "second", "third"]).assign(a=counts[often])
 
     return found.repartition("quotient").sortWithinPartitions("quotient").mapInPandas(merge, "first long, second long, third long, a long")
