@@ -35,8 +35,9 @@ from tidemark.llm.store import table
 #: How the texts of the published rank files are cut into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces, and pairs of adjacent tokens, that a worker remembers; it starts anew when they are full.
-REMEMBERED = 100_000
+#: Pieces and pairs of adjacent tokens that a worker remembers; it starts anew when they are full.
+REMEMBERED = 200_000
+REMEMBERED_PAIRS = 500_000
 LONGEST_REMEMBERED = 64
 #: Texts that a worker holds as Python objects at a time.
 SLICE = 200
@@ -60,7 +61,7 @@ class BytePairEncoder:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
@@ -100,10 +101,10 @@ class BytePairEncoder:
         while token is not None:
             end = at + len(tokens[token])
             if end not in dead:
-                pair = (last, token)
+                pair = last << 32 | token
                 fits = compatible.get(pair)
                 if fits is None:
-                    if len(compatible) >= REMEMBERED:
+                    if len(compatible) >= REMEMBERED_PAIRS:
                         compatible.clear()
                     fits = compatible[pair] = self._fits(last, token)
                 if fits:
