@@ -133,3 +133,15 @@ def test_request_order_survives_a_stop(spark, responses):
     assert seen[:4] == [0, 1, 2, 2] and seen[3:] == list(range(2, len(seen) - 1))
     order = [(r.requested_at, r.request_id) for r in request_order.read_order(spark, f"{work}/progress").orderBy("position").collect()]
     assert order == sorted((r.requested_at, r.request_id) for r in responses.collect())
+
+
+def test_order_of_landing_does_not_change_the_streamed_fact(spark, sf0001):
+    """Rows land in five shuffled files, each a micro-batch, far from the order of their loads."""
+    raw = tables.price_loads(spark, sf0001).where("report_date >= '2024-07-01'")
+    work = new_work_dir(spark, "test-stream-order")
+    land_in_parts(raw.withColumn("_shuffled", F.xxhash64("row_id", "loaded_at")), "_shuffled", 5, f"{work}/land")
+    fact_updates.run_stream_fact_updates(spark, f"{work}/land/*", f"{work}/fact", f"{work}/recv", f"{work}/ck", 1)
+    streamed = fact_plan.read_fact(spark, f"{work}/fact")
+    whole = fact_as_of(raw, landed_day_targets(raw))
+    assert streamed.count() == whole.count() > 50
+    assert_same(streamed, whole.toPandas(), ["id", "report_date"])

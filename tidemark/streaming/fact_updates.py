@@ -1,13 +1,15 @@
 """The daily fact schedule as a stream over raw rows.
 
 Each micro-batch first lands its rows in a "received" table, partitioned by
-month and batch id (a replayed batch overwrites only its own partitions),
-then reads back just the months around its days and recomputes every report
-date D that the batch touched, as of T_D = the latest load time of any received row
-dated D, and upserts those fact rows. Later days are not recomputed.
-Because each day only uses rows loaded at or before its own T_D, where the
-micro-batch boundaries fall does not change the result, and replaying a
-batch after a restart rewrites the same rows.
+month and batch id (a replayed batch overwrites only its own partitions).
+The fact of a date D is what its last load saw: only rows loaded at or before
+T_D count, the latest load time of any received row dated D.
+
+A row can therefore change its own date and, if it arrives out of order, any of
+the seven dates after it whose T_D already covers it. Just these dates are
+recomputed and upserted, from the months around them. So neither the order in
+which rows land nor where micro-batches end changes the final fact, and
+replaying a batch after a restart rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from tidemark.sources import tables
 
 
 def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, received_path: str, fact_path: str) -> None:
-    """Land one micro-batch, then recompute and upsert the days it touched."""
+    """Land one micro-batch, then recompute and upsert the dates that its rows change."""
     landed = up.with_partition(batch).withColumn("batch", F.lit(batch_id))
     (
         landed.write.mode("overwrite")
@@ -32,23 +34,21 @@ def update_batch(spark: SparkSession, batch: DataFrame, batch_id: int, received_
         .partitionBy(up.PARTITION_COL, "batch")
         .parquet(received_path)
     )
-    days = batch.select("report_date").distinct().cache()
-    near = days.select(
-        F.explode(F.sequence(F.date_sub("report_date", LOOKBACK_DAYS), F.col("report_date"))).alias("report_date")
-    ).distinct()
+    reach = F.explode(F.sequence("report_date", F.date_add("report_date", LOOKBACK_DAYS)))
+    reached = batch.select(reach.alias("target_date"), "loaded_at").groupBy("target_date").agg(F.min("loaded_at").alias("first_new")).cache()
+    seen = F.explode(F.sequence(F.date_sub("target_date", LOOKBACK_DAYS), F.col("target_date")))
+    near = reached.select(seen.alias("report_date")).distinct()
     months = [r[0] for r in near.select(F.trunc("report_date", "month")).distinct().collect()]  # a few
-    if not months:
-        days.unpersist()
-        return
-    received = (
-        spark.read.parquet(received_path)
-        .where(F.col(up.PARTITION_COL).isin(months))
-        .drop(up.PARTITION_COL, "batch")
-        .join(near, "report_date", "left_semi")
-    )
-    targets = landed_day_targets(received.join(days, "report_date", "left_semi"))
-    up.upsert(spark, fact_as_of(received, targets), fact_path, FACT_KEY)
-    days.unpersist()
+    if months:
+        received = (
+            spark.read.parquet(received_path)
+            .where(F.col(up.PARTITION_COL).isin(months))
+            .drop(up.PARTITION_COL, "batch")
+            .join(near, "report_date", "left_semi")
+        )
+        targets = landed_day_targets(received).join(reached, "target_date").where("cutoff >= first_new").drop("first_new")
+        up.upsert(spark, fact_as_of(received, targets), fact_path, FACT_KEY)
+    reached.unpersist()
 
 
 def run_stream_fact_updates(
