@@ -93,8 +93,8 @@ def test_truncated_ensembles_equal_shorter_fits():
     inputs = rng.standard_normal((800, 5))
     inputs[::7, 2] = np.nan
     label = (inputs[:, 0] + 0.3 * rng.standard_normal(800) > 0).astype(float)
-    codes = boosting.binned(inputs, boosting.bin_edges(inputs))
-    long_fit, short_fit = boosting.fit_trees(codes, label, 8, 3, 0.2), boosting.fit_trees(codes, label, 4, 3, 0.2)
+    codes = boosting.binned(np.zeros(800), inputs, [np.linspace(-2, 2, 29)] * 5)
+    long_fit, short_fit = boosting.fit_trees(codes, label, 1, 8, 3, 0.2), boosting.fit_trees(codes, label, 1, 4, 3, 0.2)
     assert (long_fit.feature[:4] == short_fit.feature).all() and (long_fit.value[:4] == short_fit.value).all()
     direct = ((short_fit.probability(codes) > 0.5) == label).mean()
     assert boosting.staged_accuracy(long_fit, codes, label, [4])[4] == direct > 0.85
@@ -133,19 +133,51 @@ def test_grid_search_chooses_one(spark, planted):
     assert [r for r in res if r.chosen][0].candidate_id == best.candidate_id
 
 
-def test_grid_search_scores_every_row_of_a_fold(spark, planted):
-    """Fits may take a sample of the rows; accuracy covers the whole fold all the same."""
-    folded = tr.stratified_folds(planted.where("split = 'train'"))
-    coins = M.training_coins(folded)
-    index = {coin: i for i, coin in enumerate(coins)}
-    res = M.grid_search(spark, folded, [M.Candidate(1, 3, 2, 0.3)], coins=coins, max_rows=60).first()
-    sample, every = M.fit_sample(folded, ["fold"], 60), M.fit_sample(folded, ["fold"])
-    edges = boosting.bin_edges(M._inputs(sample, index))
-    for f, accuracy in enumerate(res.fold_accuracy):
-        rest, own = sample[sample["fold"] != f], every[every["fold"] == f]
-        trees = boosting.fit_trees(boosting.binned(M._inputs(rest, index), edges), rest[M.LABEL].to_numpy(float), 3, 2, 0.3)
-        up = trees.probability(boosting.binned(M._inputs(own, index), edges)) > 0.5
-        assert len(own) > 12 and accuracy == pytest.approx((up == (own[M.LABEL] == 1)).mean())
+def test_grid_search_fits_and_scores_all_rows_of_a_fold(spark, planted):
+    """Each fold's accuracy is that of a model of all other rows, whether one task or all tasks fit it."""
+    folded = tr.stratified_folds(planted.where("split = 'train'")).cache()
+    coins, candidate = M.training_coins(folded), M.Candidate(1, 3, 2, 0.3)
+    one_task = M.grid_search(spark, folded, [candidate], coins=coins).first()
+    all_tasks = M.grid_search(spark, folded, [candidate], coins=coins, task_rows=60).first()
+    assert one_task == all_tasks
+    model = M.fit_model(folded.where("fold <> 3"), candidate, coins)
+    own = tr.classification_metrics(M.score(model, folded.where("fold = 3"))).first()
+    assert own.rows > 60 and one_task.fold_accuracy[3] == pytest.approx(own.accuracy)
+
+
+def coded(rng, rows, categories):
+    """Random codes: a category and three binned numbers, some missing."""
+    return np.column_stack([rng.integers(0, categories, rows), rng.integers(0, 32, (rows, 3))]).astype(np.int32)
+
+
+def test_all_tasks_together_grow_the_same_trees(spark):
+    rng = np.random.default_rng(5)
+    codes = coded(rng, 3000, 40)
+    label = ((codes[:, 0] % 3 == 0) ^ (codes[:, 1] > 20) ^ (rng.random(3000) < 0.1)).astype(float)
+    table = spark.createDataFrame([(c.tolist(), float(y)) for c, y in zip(codes, label)], "codes array<int>, label double").repartition(5).checkpoint()
+    one, spread = boosting.fit_trees(codes, label, 40, 12, 3, 0.2), boosting.fit_everywhere(table, 40, 12, 3, 0.2)
+    assert all((getattr(one, part) == getattr(spread, part)).all() for part in ("feature", "right", "gain", "value")) and one.base == spread.base
+
+
+def test_scattered_categories_are_told_apart():
+    """The rule is made up for the test: 60 coins out of 200, spread over the alphabet, rise."""
+    rng = np.random.default_rng(6)
+    rising = rng.permutation(200) < 60
+    codes, unseen = coded(rng, 8000, 200), coded(rng, 4000, 200)
+    trees = boosting.fit_trees(codes, rising[codes[:, 0]].astype(float), 201, 5, 3, 0.3)
+    assert ((trees.probability(unseen) > 0.5) == rising[unseen[:, 0]]).mean() > 0.9
+    assert trees.feature[0, 0] == 0
+
+
+def test_missing_values_take_the_better_side():
+    rng = np.random.default_rng(7)
+    numbers = rng.standard_normal((2000, 2))
+    numbers[rng.random(2000) < 0.3, 0] = np.nan
+    codes = boosting.binned(np.zeros(2000), numbers, [np.linspace(-2, 2, 29)] * 2)
+    for with_high in (True, False):
+        label = np.where(codes[:, 1] == 0, with_high, codes[:, 1] > 15).astype(float)
+        trees = boosting.fit_trees(codes, label, 1, 1, 1, 1.0)
+        assert ((trees.probability(codes) > trees.probability(codes).mean()) == (label == 1)).all()
 
 
 def test_coins_are_indexed_over_all_training_rows(spark):

@@ -4,13 +4,13 @@ Inputs are the coin (a category, indexed in ascending text order over all
 training rows; an unseen coin gets the one extra index) and the 22 numeric
 features, which may be NULL.
 
-A fit works on at most ``MAX_FIT_ROWS`` labelled rows, drawn by a hash over all
-dates; everything else, such as scoring, covers every row. Those rows are
-binned once and sent to the workers, and every (fold, depth, learning rate) of
-the grid search is one Spark task. The fitted trees then score every row of
-their fold where it lies. Boosting is sequential and deterministic, so
-the first k trees of a fit are the k-tree model: candidates that differ only in
-their number of trees share one fit per fold.
+Every fit uses all of its rows. Up to ``TASK_ROWS`` rows are fitted in one
+Spark task; more are fitted by all tasks together, which gives the same trees.
+In the grid search every (fold, depth, learning rate) is one such fit, and the
+fitted trees then score every row of their fold where it lies. Boosting is
+sequential and deterministic, so the first k trees of a fit are the k-tree
+model: candidates that differ only in their number of trees share one fit per
+fold. Bins are cut by the rows of the fit alone.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.boosting import Trees, bin_edges, binned, fit_trees, staged_accuracy
+from tidemark.operators.boosting import Trees, binned, fit_everywhere, fit_trees, quantile_edges, staged_accuracy
 from tidemark.plans import features as feature_plan
 from tidemark.plans import quality
 from tidemark.plans import training as tr
@@ -34,7 +34,8 @@ from tidemark.schema import LABEL, MODEL_INPUTS, NUMERIC_FEATURES
 from tidemark.session import new_work_dir
 from tidemark.sources import tables
 
-MAX_FIT_ROWS = 200_000
+#: Rows that one task fits; larger tables are fitted by all tasks together.
+TASK_ROWS = 200_000
 RUN_NAME = "price_changes_direction"
 
 
@@ -71,17 +72,18 @@ class DirectionModel:
         about = json.dumps({"coins": self.coins, "edges": [e.tolist() for e in self.edges], "base": t.base})
         spark.createDataFrame([(about,)], "about string").write.parquet(f"{path}/inputs")
         rows = [
-            (i, *(column.astype(kind).tolist() for column, kind in zip(row, (int, int, float, float))))
-            for i, row in enumerate(zip(t.feature, t.cut, t.gain, t.value))
+            (i, feature.tolist(), bytearray(right.tobytes()), gain.tolist(), value.tolist())
+            for i, (feature, right, gain, value) in enumerate(zip(t.feature, t.right, t.gain, t.value))
         ]
-        spark.createDataFrame(rows, "tree int, feature array<int>, cut array<int>, gain array<double>, value array<double>").write.parquet(f"{path}/trees")
+        spark.createDataFrame(rows, "tree int, feature array<int>, right binary, gain array<double>, value array<double>").write.parquet(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DirectionModel:
         about = json.loads(spark.read.parquet(f"{path}/inputs").first()[0])
         rows = spark.read.parquet(f"{path}/trees").orderBy("tree").collect()
-        columns = [np.array([r[c] for r in rows], dtype=kind) for c, kind in zip(("feature", "cut", "gain", "value"), (np.int16, np.uint8, float, float))]
-        return cls(about["coins"], [np.array(e) for e in about["edges"]], Trees(about["base"], *columns))
+        feature, gain, value = (np.array([r[c] for r in rows], dtype=kind) for c, kind in (("feature", np.int16), ("gain", float), ("value", float)))
+        right = np.stack([np.frombuffer(r.right, dtype=np.uint8).reshape(feature.shape[1], -1) for r in rows])
+        return cls(about["coins"], [np.array(e) for e in about["edges"]], Trees(about["base"], feature, right, gain, value))
 
 
 def training_coins(train_rows: DataFrame) -> list[str]:
@@ -89,25 +91,38 @@ def training_coins(train_rows: DataFrame) -> list[str]:
     return [r.coin_id for r in tr.category_index(train_rows).orderBy("coin_index").collect()]
 
 
-def _inputs(rows: pd.DataFrame, coins: dict[str, int]) -> np.ndarray:
-    coin = rows["coin_id"].map(coins).fillna(len(coins)).to_numpy(dtype=np.float64)
-    return np.column_stack([coin, rows[NUMERIC_FEATURES].to_numpy(dtype=np.float64)])
+def _codes(rows: pd.DataFrame, coins: dict[str, int], edges: Sequence[np.ndarray]) -> np.ndarray:
+    """Codes of feature rows; a coin outside ``coins`` gets the one extra category."""
+    coin = rows["coin_id"].map(coins).fillna(len(coins)).to_numpy(dtype=np.int32)
+    return binned(coin, rows[NUMERIC_FEATURES].to_numpy(dtype=np.float64), edges)
 
 
-def fit_sample(rows: DataFrame, keep: Sequence[str] = (), max_rows: int = MAX_FIT_ROWS) -> pd.DataFrame:
-    """At most ``max_rows`` labelled rows, drawn by hash over all coins and dates, in date order."""
-    drawn = rows.orderBy(F.xxhash64("coin_id", "report_date"), "coin_id", "report_date").limit(max_rows)
-    return drawn.select("coin_id", "report_date", *NUMERIC_FEATURES, LABEL, *keep).toPandas().sort_values(["report_date", "coin_id"])
+def coded_rows(rows: DataFrame, coins: Sequence[str], edges: Sequence[np.ndarray]) -> DataFrame:
+    """Labelled rows as the fits take them: ``codes`` and ``label``."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = {coin: i for i, coin in enumerate(coins)}
+        for batch in batches:
+            yield pd.DataFrame({"codes": list(_codes(batch, index, edges)), "label": batch[LABEL].astype("float64")})
+
+    return rows.select("coin_id", *NUMERIC_FEATURES, LABEL).mapInPandas(encode, "codes array<int>, label double")
 
 
-def fit_model(train_rows: DataFrame, c: Candidate = DEFAULT_CANDIDATE, coins: list[str] | None = None, max_rows: int = MAX_FIT_ROWS) -> DirectionModel:
-    """Boosted trees fitted on ``train_rows``; ``coins`` defaults to the coins of these rows."""
+def fit_model(train_rows: DataFrame, c: Candidate = DEFAULT_CANDIDATE, coins: list[str] | None = None, task_rows: int = TASK_ROWS) -> DirectionModel:
+    """Boosted trees fitted on all ``train_rows``; ``coins`` defaults to the coins of these rows."""
     coins = training_coins(train_rows) if coins is None else coins
-    sample = fit_sample(train_rows, max_rows=max_rows)
-    inputs = _inputs(sample, {coin: i for i, coin in enumerate(coins)})
-    edges = bin_edges(inputs)
-    trees = fit_trees(binned(inputs, edges), sample[LABEL].to_numpy(dtype=np.float64), c.n_trees, c.max_depth, c.learning_rate)
-    return DirectionModel(coins, edges, trees)
+    edges = quantile_edges(train_rows, NUMERIC_FEATURES)
+    coded = coded_rows(train_rows, coins, edges).checkpoint()
+    settings = (len(coins) + 1, c.n_trees, c.max_depth, c.learning_rate)
+    if coded.count() > task_rows:
+        return DirectionModel(coins, edges, fit_everywhere(coded, *settings))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"codes": [], "label": []}), *batches])
+        codes = np.stack(rows["codes"]) if len(rows) else np.zeros((0, len(MODEL_INPUTS)), dtype=np.int32)
+        yield pd.DataFrame({"trees": [pickle.dumps(fit_trees(codes, rows["label"].to_numpy(dtype=np.float64), *settings))]})
+
+    return DirectionModel(coins, edges, pickle.loads(coded.repartition(1).mapInPandas(fit, "trees binary").first()[0]))
 
 
 def score(model: DirectionModel, rows: DataFrame, keep: Sequence[str] = ("coin_id", "report_date", LABEL)) -> DataFrame:
@@ -119,7 +134,7 @@ def score(model: DirectionModel, rows: DataFrame, keep: Sequence[str] = ("coin_i
         m = shared.value
         coins = {coin: i for i, coin in enumerate(m.coins)}
         for batch in batches:
-            yield pd.Series(m.trees.probability(binned(_inputs(batch, coins), m.edges)))
+            yield pd.Series(m.trees.probability(_codes(batch, coins, m.edges)))
 
     out = rows.withColumn("probability_up", probability(F.struct("coin_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES])))
     return out.select(*[c for c in keep if c in rows.columns], (F.col("probability_up") > 0.5).cast("int").alias("prediction"), "probability_up")
@@ -137,50 +152,59 @@ def assembled_inputs(train_rows: DataFrame, rows: DataFrame | None = None, all_r
     return out.select("coin_id", "report_date", F.coalesce("coin_index", unseen).cast("double").alias("coin_index"), *filled, F.col(LABEL))
 
 
+def _fits_by_task(
+    spark: SparkSession, folded: DataFrame, tasks: Sequence[tuple], coins: dict[str, int], edges: Sequence[Sequence[np.ndarray]]
+) -> list[tuple[int, int, float, Trees]]:
+    """One task for each (fold, depth, rate, tree counts), on rows that every task gets whole."""
+    shared = spark.sparkContext.broadcast(folded.select("coin_id", *NUMERIC_FEATURES, LABEL, "fold").toPandas())
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for task in batch.itertuples(index=False):
+                rest = shared.value[shared.value["fold"] != task.fold]
+                trees = fit_trees(
+                    _codes(rest, coins, edges[task.fold]), rest[LABEL].to_numpy(dtype=np.float64), len(coins) + 1, max(task.counts), task.max_depth, task.learning_rate
+                )
+                yield pd.DataFrame({"fold": [task.fold], "max_depth": task.max_depth, "learning_rate": task.learning_rate, "trees": [pickle.dumps(trees)]})
+
+    fits = spark.createDataFrame(tasks, "fold int, max_depth int, learning_rate double, counts array<int>").repartition(len(tasks))
+    fitted = fits.mapInPandas(fit, "fold int, max_depth int, learning_rate double, trees binary").collect()
+    return [(r.fold, r.max_depth, r.learning_rate, pickle.loads(r.trees)) for r in fitted]
+
+
 def grid_search(
     spark: SparkSession, folded: DataFrame, candidates: Sequence[Candidate], n_folds: int = tr.N_FOLDS,
-    coins: list[str] | None = None, max_rows: int = MAX_FIT_ROWS,
+    coins: list[str] | None = None, task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Mean ``n_folds``-fold accuracy of every candidate; rank 1 is chosen.
 
     ``folded`` holds the training rows with a ``fold`` column.
     """
     coins = training_coins(folded) if coins is None else coins
-    sample = fit_sample(folded, ["fold"], max_rows)
     index = {coin: i for i, coin in enumerate(coins)}
-    inputs = _inputs(sample, index)
-    edges = bin_edges(inputs)
-    codes, label, fold = binned(inputs, edges), sample[LABEL].to_numpy(dtype=np.float64), sample["fold"].to_numpy()
-    shared = spark.sparkContext.broadcast((codes, label, fold))
     settings: dict[tuple[int, float], set[int]] = {}
     for c in candidates:
         settings.setdefault((c.max_depth, c.learning_rate), set()).add(c.n_trees)
+    edges = [quantile_edges(folded.where(F.col("fold") != f), NUMERIC_FEATURES) for f in range(n_folds)]
     tasks = [(f, depth, rate, sorted(counts)) for (depth, rate), counts in sorted(settings.items(), reverse=True) for f in range(n_folds)]
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, label, fold = shared.value
-        for batch in batches:
-            for task in batch.itertuples(index=False):
-                rest = fold != task.fold
-                trees = fit_trees(codes[rest], label[rest], max(task.counts), task.max_depth, task.learning_rate)
-                yield pd.DataFrame({"fold": [task.fold], "max_depth": task.max_depth, "learning_rate": task.learning_rate, "trees": [pickle.dumps(trees)]})
-
-    fits = spark.createDataFrame(tasks, "fold int, max_depth int, learning_rate double, counts array<int>").repartition(len(tasks))
-    fitted = fits.mapInPandas(fit, "fold int, max_depth int, learning_rate double, trees binary").collect()
-    scorers = spark.sparkContext.broadcast([(r.fold, r.max_depth, r.learning_rate, bytes(r.trees)) for r in fitted])
+    if folded.count() > task_rows:
+        rest = [coded_rows(folded.where(F.col("fold") != f), coins, edges[f]).checkpoint() for f in range(n_folds)]
+        fitted = [(f, depth, rate, fit_everywhere(rest[f], len(coins) + 1, counts[-1], depth, rate)) for f, depth, rate, counts in tasks]
+    else:
+        fitted = _fits_by_task(spark, folded, tasks, index, edges)
+    scorers = spark.sparkContext.broadcast(fitted)
 
     def count_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        models = [(f, depth, rate, pickle.loads(trees)) for f, depth, rate, trees in scorers.value]
         for batch in batches:
-            codes, label, fold = binned(_inputs(batch, index), edges), batch[LABEL].to_numpy(dtype=np.float64), batch["fold"].to_numpy()
-            for f, depth, rate, trees in models:
-                own = fold == f
-                if own.any():
-                    found = staged_accuracy(trees, codes[own], label[own], sorted(settings[depth, rate]))
-                    yield pd.DataFrame({
-                        "fold": f, "max_depth": depth, "learning_rate": rate, "n_trees": list(found),
-                        "hits": [round(share * int(own.sum())) for share in found.values()], "scored": int(own.sum()),
-                    })
+            for f, own in batch.groupby("fold"):
+                codes, label = _codes(own, index, edges[f]), own[LABEL].to_numpy(dtype=np.float64)
+                for fold, depth, rate, trees in scorers.value:
+                    if fold == f:
+                        found = staged_accuracy(trees, codes, label, sorted(settings[depth, rate]))
+                        yield pd.DataFrame({
+                            "fold": f, "max_depth": depth, "learning_rate": rate, "n_trees": list(found),
+                            "hits": [round(share * len(own)) for share in found.values()], "scored": len(own),
+                        })
 
     spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     scores = (
