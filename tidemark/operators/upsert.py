@@ -17,6 +17,10 @@ Parquet has no ``MERGE``; a keyed upsert here is:
    by (month, keys) so a big month is split over many tasks while each task
    writes few files.
 
+A small record of the table's columns lies beside the months, in ``_columns``.
+Upserts and appends renew it when they bring new columns, and reads take it
+instead of the schemas of all files; files without a column read NULL in it.
+
 Untouched months are never read or rewritten. The write is not atomic across
 partitions, so one writer per table is assumed.
 """
@@ -25,8 +29,10 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +42,7 @@ from tidemark.session import read_parquet_or_none
 
 PARTITION_COL = "report_month"
 DATE_COL = "report_date"
+RECORD = "_columns"
 
 
 def all_not_null(columns: Sequence[str]) -> Column:
@@ -74,12 +81,12 @@ def read_table(
     end: dt.date | str | None = None,
     date_col: str = DATE_COL,
 ) -> DataFrame | None:
-    """Read a stored table (schemas merged), optionally only days start..end.
+    """Read a stored table, optionally only days start..end.
 
     Day bounds are applied to the month partition column too, so only the
     needed folders are listed and scanned.
     """
-    df = read_parquet_or_none(spark, path, merge_schema=True)
+    df = _stored(spark, path)
     if df is None:
         return None
     if start is not None:
@@ -91,6 +98,33 @@ def read_table(
     return order_columns(df.drop(PARTITION_COL), column_order)
 
 
+def stored_columns(spark: SparkSession, path: str) -> T.StructType | None:
+    """The newest record of a table's columns, None if it has none."""
+    try:
+        newest = spark.read.schema("version int, columns string").json(f"{path}/{RECORD}").orderBy(F.desc("version")).first()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+    return newest and T.StructType.fromJson(json.loads(newest.columns))
+
+
+def record_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Add columns that the record lacks. Versions are only ever added, so a stop leaves the last one readable."""
+    known = stored_columns(spark, path)
+    fields = list(known.fields) if known else []
+    new = [T.StructField(f.name, f.dataType) for f in schema.fields if f.name not in {k.name for k in fields}]
+    if new:
+        row = (len(fields) + len(new), T.StructType(fields + new).json())
+        spark.createDataFrame([row], "version int, columns string").coalesce(1).write.mode("append").json(f"{path}/{RECORD}")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The whole table by its recorded columns, or by the schemas of all files if it has no record."""
+    schema = stored_columns(spark, path)
+    return read_parquet_or_none(spark, path, merge_schema=True) if schema is None else spark.read.schema(schema).parquet(path)
+
+
 def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(F.col(PARTITION_COL), *[F.col(k) for k in keys if k != PARTITION_COL])
 
@@ -105,6 +139,7 @@ def overwrite(df: DataFrame, path: str, keys: Sequence[str] = ("id",), date_col:
     rows = with_partition(df, date_col).checkpoint()
     writer = _clustered(rows, keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(PARTITION_COL).parquet(path)
+    record_columns(df.sparkSession, path, rows.schema)
 
 
 def append(df: DataFrame, path: str, date_col: str | None = DATE_COL) -> None:
@@ -113,7 +148,10 @@ def append(df: DataFrame, path: str, date_col: str | None = DATE_COL) -> None:
     Rows of a month are gathered first, so a load adds few files per month.
     """
     if date_col:
-        with_partition(df, date_col).hint("rebalance", PARTITION_COL).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
+        rows = with_partition(df, date_col)
+        if stored_columns(df.sparkSession, path):
+            record_columns(df.sparkSession, path, rows.schema)
+        rows.hint("rebalance", PARTITION_COL).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
     else:
         df.write.mode("append").parquet(path)
 
@@ -133,9 +171,10 @@ def upsert(
     read NULL in its rows. Returns the number of month partitions rewritten.
     """
     batch = with_partition(batch, date_col).checkpoint()
-    stored = read_parquet_or_none(spark, path, merge_schema=True)
+    stored = _stored(spark, path)
     if stored is None:
         _clustered(batch, keys).write.mode("overwrite").partitionBy(PARTITION_COL).parquet(path)
+        record_columns(spark, path, batch.schema)
         return batch.select(PARTITION_COL).distinct().count()
     months = [r[0] for r in batch.select(PARTITION_COL).distinct().collect()]
     if not months:
@@ -144,6 +183,7 @@ def upsert(
     batch_keys = batch.select(*keys).where(all_not_null(keys)).distinct()
     kept = touched.join(batch_keys, list(keys), "left_anti")
     merged = kept.unionByName(batch, allowMissingColumns=True).checkpoint()
+    record_columns(spark, path, merged.schema)
     (
         _clustered(merged, keys)
         .write.mode("overwrite")

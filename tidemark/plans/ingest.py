@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,6 +221,19 @@ def land_snapshots_job(
     return up.conform(spark, landed, LANDED_SCHEMA)
 
 
+def fetch_with_retries_job(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, path: str | None = None, pause: float = 0.0
+) -> DataFrame:
+    """Ask for every requested coin and date in rounds until it is settled. The recorded
+    responses stand in for the service: each attempt gets the next one of its coin and date."""
+    requests = request_grid_job(spark, data_dir, start, end)
+    attempt = F.row_number().over(Window.partitionBy("coin", "report_date").orderBy("requested_at", "request_id"))
+    recorded = tables.api_responses(spark, data_dir).join(requests, ["coin", "report_date"], "left_semi").withColumn("attempt", attempt).checkpoint()
+    return http.settle_requests(
+        requests, path or new_work_dir(spark, "settled"), lambda asked: asked.join(recorded, ["coin", "report_date", "attempt"]), pause=pause
+    )
+
+
 def refetch_list_job(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return refetch_list(tables.coin_registry(spark, data_dir), tables.api_responses(spark, data_dir), start, end)
 

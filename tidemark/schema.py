@@ -145,6 +145,17 @@ GRID_SCHEMA = T.StructType(
     ]
 )
 
+CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("deleted", T.BooleanType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "price_loads": RAW_SCHEMA,
     "api_responses": RESPONSE_SCHEMA,
@@ -152,4 +163,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "daily_runs": RUNS_SCHEMA,
     "quality_rules": RULES_SCHEMA,
     "search_grid": GRID_SCHEMA,
+    "document_changes": CHANGES_SCHEMA,
 }

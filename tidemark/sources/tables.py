@@ -53,6 +53,10 @@ def search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_grid")
 
 
+def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "document_changes")
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """The table path written as a glob that matches exactly that table.
 
