@@ -35,6 +35,7 @@ SHARE = 1.5
 MOST_PASSES = 2
 #: Words of the mix in one output shard, on average, and the least number of blocks in all and for each shard.
 SHARD_WORDS = 4_000_000
+FEWEST_SHARDS = 32
 BLOCKS = 4096
 SHARD_BLOCKS = 8
 
@@ -139,7 +140,8 @@ def mixed(
     if sizes is None:
         sizes = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), words(F.col("text")).alias("size")), "mix-sizes")
     if shards is None:
-        shards = 1 << int(share * (sizes.agg(F.sum("size")).first()[0] or 0) / SHARD_WORDS).bit_length()
+        wanted = int(share * (sizes.agg(F.sum("size")).first()[0] or 0) / SHARD_WORDS)
+        shards = max(FEWEST_SHARDS, 1 << wanted.bit_length())
     rows = plan(sizes, weights, share, most, max(blocks, SHARD_BLOCKS * shards))
     dealt = stored(splitting_tree(rows, shards), "mix-blocks")
     dealt = dealt.select(F.col("source").alias("dealt_source"), F.col("block").alias("dealt_block"), "dealt")
