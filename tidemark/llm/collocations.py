@@ -47,6 +47,8 @@ UNKNOWN = "und"
 SHARD_WORDS = 2_000_000
 QUOTIENT_PHRASES = 2_000_000
 FEWEST_QUOTIENT_BITS = 6
+#: Tasks that a language's phrases are ranked by before the best are ranked together.
+PARTS = 64
 
 #: All characters that end a phrase become line feeds.
 _ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
@@ -280,8 +282,10 @@ def collocations(docs: DataFrame, least: int = LEAST, most: int = MOST) -> DataF
             F.least(_cut(1, F.col("a"), F.col("first_f"), F.col("tail_f")), _cut(2, F.col("a"), F.col("head_f"), F.col("third_f"))).alias("cut"),
         )
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = two.unionByName(three).select("lang", "phrase", "a", "cut.*").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    ranked = two.unionByName(three).select("lang", "phrase", "a", "cut.*", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):  # the best of a language are among the best of its parts
+        best = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
