@@ -88,3 +88,18 @@ def test_same_trees_match_node_by_node():
     other, _ = wrappers.read_page("<div><h2>x</h2><p>a</p><ul><li>b</ul></div>")
     slots = wrappers.align(other, tree)
     assert slots[1:2] + slots[3:] == ["#1", "#2", "#3", "#4"] and slots[2].endswith("/div/h2")
+
+
+def test_deep_pages_keep_their_text():
+    # Made-up pages whose elements are never closed.
+    page = "<h1>Top</h1>" + "".join(f"<div>part {i}</i>" for i in range(20_000))
+    tree, blocks = wrappers.read_page(page)
+    assert [text for _, text in blocks] == ["Top", *(f"part {i}" for i in range(20_000))]
+    assert wrappers.align(tree, tree) == [f"#{i}" for i in range(20_002)]
+    slots = wrappers.align(tree, wrappers.read_page("<div><p>a</div>")[0])
+    assert len(set(slots)) == 20_002 and max(map(len, slots)) <= wrappers.LONG_PATH
+
+
+def test_children_match_in_order_by_size():
+    tree, template = (wrappers.read_page(page)[0] for page in ("<ul><li>a</ul><div><p>b</p><h2>c</h2></div>", "<div><p>b</p><h2>c</h2></div><ul><li>a</ul>"))
+    assert wrappers.align(tree, template) == ["#0", "/#page/ul", "/#page/ul/li", "#1", "#2", "#3"]

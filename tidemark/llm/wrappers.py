@@ -23,8 +23,11 @@ get their text; an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import bisect
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -66,6 +69,8 @@ _TAG = re.compile(
 _MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+#: A path of names in a tree beyond this many characters is replaced by its digest.
+LONG_PATH = 200
 #: Number of the mark of places whose text is never read.
 UNREAD = -1
 
@@ -105,16 +110,25 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
     marks: dict[tuple[int, int, str, frozenset[str]], int] = {}
     above, sizes = [0], [0]
     places = {(0, 0)}
-    stack = [("#page", 0, 0)]
+    stack = [("#page", 0, 0)]  # name, node of the innermost block, and mark of every open element
+    opened: Counter[str] = Counter()
     blocks: list[tuple[int, list[tuple[int, str]]]] = []
     text: list[tuple[int, str]] = []
 
     def end_block() -> None:
         if text:
             if any(not piece.isspace() for _, piece in text):
-                blocks.append((next(n for name, n, _ in reversed(stack) if name not in INLINE), text.copy()))
+                blocks.append((stack[-1][1], text.copy()))
             text.clear()
 
+    def start(name: str, node: int, mark: int) -> None:
+        stack.append((name, node, mark))
+        opened[name] += 1
+
+    def end(first: int, last: int | None = None) -> None:
+        opened.subtract(name for name, _, _ in stack[first:last])
+        del stack[first:last]
+
     at = 0
     while True:
         found = _TAG.search(source, at)
@@ -130,8 +144,8 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
             continue
         name = name.lower()
         if name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}(?=[\s/>])|\Z", re.I).search(source, at)
-            at = end.start()
+            stop = re.compile(rf"</{re.escape(name)}(?=[\s/>])|\Z", re.I).search(source, at)
+            at = stop.start()
         if name == "head":
             continue
         if name == "br":
@@ -141,11 +155,10 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
         if name not in INLINE and mark != UNREAD:
             end_block()
         if closing:
-            opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if opened and name in INLINE and any(n not in INLINE for n, _, _ in stack[opened + 1 :]):
-                del stack[opened]
-            elif opened:
-                del stack[opened:]
+            if opened[name]:
+                first = next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name)
+                crosses = name in INLINE and any(n not in INLINE for n, _, _ in stack[first + 1 :])
+                end(first, first + 1 if crosses else None)
             continue
         if name in VOID or (name == "svg" and rest.endswith("/>")):
             continue
@@ -153,17 +166,17 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
             if name not in PHRASING:
                 open_p = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
                 if stack[open_p][0] == "p":
-                    del stack[open_p:]
+                    end(open_p)
             while name in CLOSES:
                 last = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
                 if stack[last][0] not in CLOSES[name]:
                     break
-                del stack[last:]
+                end(last)
         mark = stack[-1][2]
-        if mark == UNREAD or name in SKIPPED and (name != "header" or all(n not in ("article", "main") for n, _, _ in stack)):
-            stack.append((name, -1, UNREAD))
+        if mark == UNREAD or name in SKIPPED and (name != "header" or not opened["article"] + opened["main"]):
+            start(name, -1, UNREAD)
             continue
-        parent = next(n for tag, n, _ in reversed(stack) if tag not in INLINE)
+        parent = stack[-1][1]
         words = _surrounds(name, rest)
         if words is not None:
             key = (mark, parent, name, words)
@@ -173,7 +186,7 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
                 sizes.append(0)
             mark = marks[key]
         if name in INLINE:
-            stack.append((name, -1, mark))
+            start(name, parent, mark)
             continue
         node = nodes.get((parent, name))
         if node is None:
@@ -181,7 +194,7 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
             names.append(name)
             parents.append(parent)
         places.add((node, mark))
-        stack.append((name, node, mark))
+        start(name, node, mark)
     end_block()
 
     out = _left_out(above, sizes)
@@ -195,42 +208,54 @@ def read_page(source: str | None) -> tuple[str, list[tuple[int, str]]]:
 def align(tree: str, template: str) -> list[str]:
     """The slot of every node: its match in the template, or its own path.
 
-    Simple tree matching: two nodes match only if their names do, and their
-    children are matched in order so that most nodes find a partner.
+    Simple tree matching: two nodes match only if their names and their parents
+    do, and children are matched in order so that most nodes find a partner.
+    Siblings have different names, so a node has one possible partner and the
+    work grows with the size of the trees, however deep they are.
     """
     a, b = _children(tree), _children(template)
-    sizes: dict[tuple[int, int], int] = {}
-    pairs: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            if a[i][0] != b[j][0]:
-                continue
-            left, right = a[i][1], b[j][1]
-            best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-            for x, u in enumerate(left):
-                for y, v in enumerate(right):
-                    best[x + 1][y + 1] = max(best[x][y + 1], best[x + 1][y], best[x][y] + sizes.get((u, v), 0))
-            x, y, chosen = len(left), len(right), []
-            while x and y:
-                if best[x][y] == best[x - 1][y]:
-                    x -= 1
-                elif best[x][y] == best[x][y - 1]:
-                    y -= 1
-                else:
-                    x, y = x - 1, y - 1
-                    chosen.append((left[x], right[y]))
-            sizes[i, j], pairs[i, j] = best[-1][-1] + 1, chosen
+    partner = {0: 0}
+    for i, (_, children) in enumerate(a):
+        if i in partner:
+            named = {b[j][0]: j for j in b[partner[i]][1]}
+            partner.update((child, named[a[child][0]]) for child in children if a[child][0] in named)
+    matched: dict[int, list[int]] = {}
+    sizes: dict[int, int] = {}
+    for i in sorted(partner, reverse=True):
+        some = [child for child in a[i][1] if child in partner]
+        matched[i] = _heaviest_in_order([(partner[child], sizes[child]) for child in some], some)
+        sizes[i] = 1 + sum(sizes[child] for child in matched[i])
     slots = [""] * len(a)
-    todo: list[tuple[int, int | None, str]] = [(0, 0, "")]
+    todo = [(0, True, "")]
     while todo:
-        i, j, path = todo.pop()
+        i, found, path = todo.pop()
         path = f"{path}/{a[i][0]}"
-        slots[i] = path if j is None else f"#{j}"
-        partner = dict(pairs.get((i, j), ())) if j is not None else {}
-        todo += [(child, partner.get(child), path) for child in a[i][1]]
+        if len(path) > LONG_PATH:
+            path = hashlib.md5(path.encode()).hexdigest()
+        slots[i] = f"#{partner[i]}" if found else path
+        kept = set(matched[i]) if found else ()
+        todo += [(child, child in kept, path) for child in a[i][1]]
     return slots
 
 
+def _heaviest_in_order(places: list[tuple[int, int]], items: list[int]) -> list[int]:
+    """The items whose places increase and whose weights add up to most; ``places`` has both per item."""
+    ends: list[int] = []
+    chains: list[tuple[int, tuple | None]] = []  # by increasing end and weight: weight, and the items last to first
+    for (place, weight), item in zip(places, items):
+        at = bisect.bisect_left(ends, place)
+        total, before = chains[at - 1] if at else (0, None)
+        worse = at
+        while worse < len(ends) and chains[worse][0] <= total + weight:
+            worse += 1
+        ends[at:worse], chains[at:worse] = [place], [(total + weight, (item, before))]
+    out, link = [], chains[-1][1] if chains else None
+    while link:
+        out.append(link[0])
+        link = link[1]
+    return out
+
+
 def _children(tree: str) -> list[tuple[str, list[int]]]:
     out: list[tuple[str, list[int]]] = []
     for item in tree.split(" "):
