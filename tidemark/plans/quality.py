@@ -89,7 +89,7 @@ def freshness_failure(latest_date: Column, as_of: Column, hours: str | None) ->
     return F.when(age > F.lit(float(hours or 24)), 1).when(age.isNotNull(), 0).otherwise(1).cast("bigint")
 
 
-def _stack(pairs: list[tuple[str, Column]]) -> Column:
+def stacked(pairs: list[tuple[str, Column]]) -> Column:
     """``stack`` of (rule_name, failures) pairs into rows."""
     args = []
     for name, value in pairs:
@@ -113,7 +113,7 @@ def _table_counts(df: DataFrame, rules: list[Rule], as_of: Column | None, by_dat
         (r.name, F.col(f"_f{i}") if r.kind in ROW_KINDS else freshness_failure(F.col("_latest"), clock, r.argument))
         for i, r in enumerate(simple)
     ]
-    return counted.select(*keys, _stack(pairs))
+    return counted.select(*keys, stacked(pairs))
 
 
 def _unique_counts(df: DataFrame, rule: Rule, by_date: bool) -> DataFrame:
@@ -128,7 +128,7 @@ def _unique_counts(df: DataFrame, rule: Rule, by_date: bool) -> DataFrame:
 
 def _zero_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """A zero count for every (report date of ``df``, rule), so each day lists every rule."""
-    return df.select("report_date").distinct().select("report_date", _stack([(r.name, F.lit(0)) for r in rules]))
+    return df.select("report_date").distinct().select("report_date", stacked([(r.name, F.lit(0)) for r in rules]))
 
 
 def day_clock(report_date: Column, days_after: int = 2, at: dt.time = dt.time(8, 30)) -> Column:
