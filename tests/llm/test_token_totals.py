@@ -11,8 +11,7 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
 def counts(spark, ledger):
-    rows = token_totals.totals(spark, ledger)
-    return {} if rows is None else {(r.source, r.lang): (r.documents, r.tokens) for r in rows.collect()}
+    return {(r.source, r.lang): (r.documents, r.tokens) for r in token_totals.totals(spark, ledger).collect()}
 
 
 def test_totals_of_the_documents(spark, sf001):
@@ -42,6 +41,12 @@ def test_inserts_revisions_deletes_and_repeated_commits(spark, tmp_path):
     assert counts(spark, ledger) == {("a", None): (1, 2), (None, None): (1, 0)}
 
 
+def test_no_documents_have_no_totals(spark, tmp_path):
+    nothing = documents(spark, [(1, "x")]).limit(0).withColumn("deleted", F.lit(False))
+    found = token_totals.totals_after({1: nothing}, str(tmp_path / "ledger"))
+    assert found.columns == ["source", "lang", "tokenizer", "documents", "tokens"] and found.count() == 0
+
+
 def test_half_written_and_doubled_attempts_do_not_count(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     token_totals.commit_batch(ledger, 1, documents(spark, [(1, "x", "a"), (2, "x", "b")]).withColumn("deleted", F.lit(False)), RANKS, "v1")

@@ -13,7 +13,8 @@ that runs twice, therefore changes nothing.
 Defined results for odd input: a null text has no tokens; null sources and
 languages are groups of their own; a change without an identifier is an
 insert; rows repeated within one batch for one identifier count once, the
-largest by text, source and language; an empty batch commits nothing; other
+largest by text, source and language; an empty batch commits nothing; totals of an empty
+ledger are an empty table; other
 columns are ignored.
 """
 
@@ -33,6 +34,7 @@ from tidemark.llm.store import stored, table
 from tidemark.session import new_work_dir, read_parquet_or_none
 
 GROUP = ["source", "lang", "tokenizer"]
+TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 _CODECS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -63,11 +65,11 @@ def _committed(rows: DataFrame) -> DataFrame:
     return rows.join(attempts.groupBy("batch").agg(F.min("attempt").alias("attempt")), ["batch", "attempt"])
 
 
-def totals(spark: SparkSession, ledger: str) -> DataFrame | None:
-    """Documents and tokens by source, language and tokenizer version; None before the first batch."""
+def totals(spark: SparkSession, ledger: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version; empty before the first batch."""
     rows = read_parquet_or_none(spark, f"{ledger}/totals")
     if rows is None:
-        return None
+        return spark.createDataFrame([], TOTALS)
     sums = _committed(rows).groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return sums.where("documents <> 0 OR tokens <> 0")
 
@@ -112,11 +114,13 @@ def token_totals_job(
     spark: SparkSession, data_dir: str, ledger: str | None = None, batch: int = 1, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Commit the whole ``documents`` table as one batch and return the totals."""
-    ledger = ledger or new_work_dir(spark, "llm-token-ledger")
-    ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
     docs = table(spark, data_dir, "documents").withColumn("deleted", F.lit(False))
-    commit_batch(ledger, batch, docs, ranks_path, RANKS_FILE.removesuffix(".tiktoken"))
-    found = totals(spark, ledger)
-    if found is None:
-        raise ValueError("the documents table is empty: nothing was committed")
-    return found
+    return totals_after({batch: docs}, ledger or new_work_dir(spark, "llm-token-ledger"), tokenizer_dir)
+
+
+def totals_after(batches: dict[int, DataFrame], ledger: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The totals once the numbered batches of changes are committed, in the order given."""
+    ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    for batch, changes in batches.items():
+        commit_batch(ledger, batch, changes, ranks_path, RANKS_FILE.removesuffix(".tiktoken"))
+    return totals(next(iter(batches.values())).sparkSession, ledger)
