@@ -113,6 +113,7 @@ def daily_ingest(
     run_time: dt.datetime | str | None = None,
     existing_raw: DataFrame | None = None,
     quarantine_path: str | None = None,
+    load_id: int | None = None,
 ) -> DataFrame:
     """Load the run's target day (logical date minus one) for the tracked coins.
 
@@ -120,7 +121,9 @@ def daily_ingest(
     request gives repeated rows); rejects go to the quarantine table. The
     batch gets one load id above every id in ``existing_raw`` and in the
     target table, and ``loaded_at = run_time``; an empty batch writes
-    nothing. Rerunning a day appends again. Returns the appended rows.
+    nothing. Rerunning a day appends again, unless the run names the
+    ``load_id`` of a load that stopped: then only what that load still lacks
+    is written. Returns the rows of the load.
     """
     logical = dt.date.fromisoformat(str(logical_date))
     target = logical - dt.timedelta(days=1)
@@ -132,17 +135,23 @@ def daily_ingest(
     rejects = parsed.where(F.col("outcome") != resp.ACCEPTED).select(
         "request_id", "coin", "report_date", "status", F.col("outcome").alias("reason"), "body"
     )
+    quarantine_path = quarantine_path or f"{raw_path.rstrip('/')}_quarantine"
+    resumed = load_id is not None
+    if resumed and (kept := up.read_table(spark, quarantine_path, start=target, end=target)) is not None:
+        rejects = rejects.join(kept.select("request_id"), "request_id", "left_anti")
     if rejects.limit(1).count():
-        up.append(rejects, quarantine_path or f"{raw_path.rstrip('/')}_quarantine")
-    known = [df for df in (existing_raw, rawio.read_raw(spark, raw_path)) if df is not None]
-    load_id = max([rawio.next_load_id(df) for df in known], default=1)
+        up.append(rejects, quarantine_path)
+    if not resumed:
+        known = [df for df in (existing_raw, rawio.read_raw(spark, raw_path)) if df is not None]
+        load_id = max([rawio.next_load_id(df) for df in known], default=1)
     accepted = resp.flatten_parsed(parsed.where(F.col("outcome") == resp.ACCEPTED), ["request_id"])
     batch = rawio.stamp_lineage(accepted, load_id, run_time)
-    if rawio.append_load(spark, batch, raw_path) == 0:
+    if resumed and (stored := up.read_table(spark, raw_path, start=target, end=target)) is not None:
+        batch = batch.join(stored.where(F.col("load_id") == load_id).select("row_id"), "row_id", "left_anti")
+    if rawio.append_load(spark, batch, raw_path) == 0 and not resumed:
         return spark.createDataFrame([], rawio.as_raw(batch).schema)
-    return rawio.read_raw(spark, raw_path).where(
-        (F.col("report_date") == date_lit(target)) & (F.col("load_id") == F.lit(load_id))
-    )
+    stored = up.conform(spark, up.read_table(spark, raw_path, RAW_COLUMNS, target, target), rawio.as_raw(batch).schema)
+    return stored.where(F.col("load_id") == F.lit(load_id))
 
 
 def ingest_all(
