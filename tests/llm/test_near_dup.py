@@ -85,6 +85,26 @@ def test_prefix_is_shortened_to_the_target_recall():
     assert 1 - (1 - 0.8**depth) ** 10 >= 0.99 > 1 - (1 - 0.8 ** (depth + 1)) ** 10
 
 
+def test_prefixes_follow_the_similarity_of_the_corpus(spark):
+    """Near pairs that are nearly equal leave prefixes long; pairs at the threshold shorten them."""
+
+    def depth(changed):
+        rows = []
+        for i in range(60):
+            words = [f"d{i}w{j}" for j in range(400)]
+            other = list(words)
+            for j in range(changed):
+                other[j * 400 // changed] = f"new{j}"
+            rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(other))]
+        signed = near_dup.signatures(documents(spark, rows), 10, 6)
+        return near_dup.prefix_depth(10, 6, near_dup.least_similar(signed, 10, 6, 0.8), 0.99)
+
+    assert depth(1) == 6 and depth(8) == 4
+    lone = near_dup.signatures(documents(spark, [(1, "one text"), (2, "some other words")]), 10, 6)
+    assert near_dup.least_similar(lone, 10, 6, 0.8) == 0.8
+    assert near_dup.least_similar(lone.limit(0), 10, 6, 0.8) == 0.8
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 70)] + [(100, 101), (5, 5), (None, 3)], "a long, b long")
     got = {r.node: r.top for r in components(links).collect()}

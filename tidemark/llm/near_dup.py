@@ -2,9 +2,10 @@
 
 A text is the set of its runs of five words. Every tree of the forest orders
 the documents by a sequence of MinHash values, so documents that share a
-prefix lie under one node. Prefixes start at ``max_depth`` values and are
-shortened until pairs at the threshold meet in at least one tree with the
-target probability. Documents under one node are then compared exactly.
+prefix lie under one node. Neighbours in that order show how similar the near
+pairs of the corpus are. Prefixes start at ``max_depth`` values and are shortened
+until the least similar of these pairs meet in at least one tree with the target
+probability. Documents under one node are then compared exactly.
 
 Texts with equal sets are joined once, by one representative. Nodes with the
 same members in several trees are compared once. Large nodes are cut into
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -36,6 +37,9 @@ from tidemark.llm.store import numbered, stored, table
 WORDS = 5
 THRESHOLD = 0.8
 TREES = 10
+MAX_DEPTH = 6
+#: Trees whose neighbours are looked at to see how similar near pairs are.
+SEEN_TREES = 3
 #: Documents and shingles of a block; a task compares two blocks.
 BLOCK_DOCS = 400
 BLOCK_SHINGLES = 2_000_000
@@ -71,39 +75,66 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def prefix_depth(trees: int, max_depth: int, threshold: float, recall: float) -> int:
-    """The longest prefix at which a pair at the threshold shares a node with probability ``recall``."""
+    """The longest prefix at which a pair of similarity ``threshold`` shares a node with probability ``recall``."""
     depth = max_depth
     while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
         depth -= 1
     return depth
 
 
-def prefixes(sets: np.ndarray, trees: int, depth: int) -> list[int]:
-    """The node of each tree that a document lies under."""
+def signature(sets: np.ndarray, trees: int, depth: int) -> bytes:
+    """The labels of a document in all trees, each ``depth`` MinHash values of two bytes."""
     least = np.full(trees * depth, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(sets), 4096):
         scrambled = sets[at : at + 4096, None] * _ODD[None, 16 : 16 + trees * depth]
         least = np.minimum(least, (scrambled ^ (scrambled >> np.uint64(32))).min(axis=0))
-    least = least.reshape(trees, depth)
-    node = np.zeros(trees, dtype=np.uint64)
-    for level in range(depth):
-        node = _mixed(node + least[:, level] * _ODD[level + 1])
-    return node.view(np.int64).tolist()
+    return (_mixed(least) >> np.uint64(48)).astype(">u2").tobytes()
+
+
+def _label(tree: int | Column, levels: int, max_depth: int) -> Column:
+    """The first ``levels`` values of a document's label in one tree."""
+    return F.substring("signature", F.lit(tree) * 2 * max_depth + 1, F.lit(2 * levels))
+
+
+def least_similar(distinct: DataFrame, trees: int, max_depth: int, threshold: float) -> float:
+    """The estimated similarity of the least similar near pair among neighbours in the sorted tries.
+
+    The threshold itself if there is no such pair.
+    """
+    tree = F.explode(F.sequence(F.lit(0), F.lit(min(trees, SEEN_TREES) - 1)))
+    labels = distinct.select("doc_id", "signature", tree.alias("tree"))
+    order = ["tree", "label", "doc_id"]
+    tries = labels.withColumn("label", _label(F.col("tree"), max_depth, max_depth)).repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_ids, last = np.zeros(0, dtype=np.int64), np.zeros((0, trees * max_depth), dtype=np.uint16)
+        for batch in batches:
+            ids = np.concatenate([last_ids, batch["doc_id"].to_numpy()])
+            values = np.frombuffer(b"".join(batch["signature"]), dtype=np.uint16).reshape(-1, trees * max_depth)
+            values = np.concatenate([last, values])
+            similar = (values[1:] == values[:-1]).mean(axis=1)
+            near = similar[(similar >= threshold) & (ids[1:] != ids[:-1])]  # where two tries meet, a document can follow itself
+            if len(near):
+                yield pd.DataFrame({"similar": [near.min()]})
+            last_ids, last = ids[-1:], values[-1:]
+
+    found = tries.select("doc_id", "signature").mapInPandas(agreeing, "similar double").agg(F.min("similar")).first()[0]
+    return threshold if found is None else found
 
 
 def signatures(docs: DataFrame, trees: int, depth: int) -> DataFrame:
-    """Per text with words: doc_id, the digest of its set, the set's size and its nodes."""
+    """Per text with words: doc_id, the digest of its set, the set's size and its signature."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if len(sets := shingles(text)):
-                    rows.append((doc_id, hashlib.md5(sets.tobytes()).digest(), len(sets), prefixes(sets, trees, depth)))
-            yield pd.DataFrame(rows, columns=["doc_id", "set_key", "shingles", "nodes"])
+                    rows.append((doc_id, hashlib.md5(sets.tobytes()).digest(), len(sets), signature(sets, trees, depth)))
+            yield pd.DataFrame(rows, columns=["doc_id", "set_key", "shingles", "signature"])
 
     return docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "cast(text AS string) AS text").mapInPandas(
-        sign, "doc_id long, set_key binary, shingles long, nodes array<long>"
+        sign, "doc_id long, set_key binary, shingles long, signature binary"
     )
 
 
@@ -220,7 +251,7 @@ def _runs(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[tuple[tup
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, max_depth: int = 8, recall: float = 0.99
+    docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, max_depth: int = MAX_DEPTH, recall: float = 0.99
 ) -> DataFrame:
     """Classes of similar texts, one row per row of ``docs`` with an identifier.
 
@@ -228,12 +259,14 @@ def near_duplicates(
     copies (rows with the same set of shingles), links (other sets similar to
     this one) and kept (whether this row stands for its class).
     """
-    signed = stored(signatures(docs, trees, prefix_depth(trees, max_depth, threshold, recall)), "near-signed")
+    signed = stored(signatures(docs, trees, max_depth), "near-signed")
     sets = stored(
         signed.groupBy("set_key").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("shingles").alias("shingles")),
         "near-sets",
     )
     distinct = stored(signed.drop("shingles", "set_key").join(sets, "doc_id").dropDuplicates(["doc_id"]), "near-distinct")
+    depth = prefix_depth(trees, max_depth, least_similar(distinct, trees, max_depth, threshold), recall)
+    distinct = distinct.withColumn("nodes", F.array(*(F.xxhash64(_label(tree, depth, max_depth)) for tree in range(trees)))).drop("signature")
     found = stored(similar_texts(docs, distinct, threshold), "near-links")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     tops = components(found.select(F.col("doc_id").alias("a"), F.col("top").alias("b")))
