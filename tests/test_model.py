@@ -159,6 +159,22 @@ def test_all_tasks_together_grow_the_same_trees(spark):
     assert all((getattr(one, part) == getattr(spread, part)).all() for part in ("feature", "right", "gain", "value")) and one.base == spread.base
 
 
+def test_levels_sum_only_the_lighter_children(monkeypatch):
+    """Below the first level, the rows of at most half the weight are summed."""
+    rng, weights = np.random.default_rng(8), []
+    codes = coded(rng, 2000, 10)
+    level_sums = boosting._level_sums
+
+    def noted(*args):
+        sums = level_sums(*args)
+        weights.append(sums[1, :, :10].sum())
+        return sums
+
+    monkeypatch.setattr(boosting, "_level_sums", noted)
+    boosting.fit_trees(codes, (codes[:, 1] > 20).astype(float), 10, 1, 4, 0.1)
+    assert len(weights) == 4 and max(weights[1:]) <= weights[0] / 2
+
+
 def test_scattered_categories_are_told_apart():
     """The rule is made up for the test: 60 coins out of 200, spread over the alphabet, rise."""
     rng = np.random.default_rng(6)
