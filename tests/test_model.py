@@ -10,6 +10,7 @@ from oracle import plan_text
 from tidemark.operators import boosting
 from tidemark.operators.ranking import consecutive_block
 from tidemark.plans import model as M
+from tidemark.plans import quality
 from tidemark.plans import training as tr
 from tidemark.schema import FEATURE_COLUMNS, MODEL_INPUTS
 from tidemark.session import new_work_dir
@@ -235,6 +236,24 @@ def test_training_run_record_and_tables_agree(spark, sf0001):
     assert len(M.DirectionModel.load(spark, run.model_path).trees.value) in (5, 10)
 
 
+def test_rows_that_fail_the_gate_are_set_aside(spark, sf001):
+    out = new_work_dir(spark, "test-gated")
+    run = M.train_direction_model(spark, sf001, out, [M.Candidate(7, 5, 2, 0.1)])
+    assert run.record.count() == 10
+    raw, fact = (spark.read.parquet(f"{out}/set_aside/{table}") for table in ("price_loads", "price_fact"))
+    assert raw.count() == spark.read.parquet(f"{sf001}/price_loads.parquet").where("id IS NULL").count() > 0
+    assert raw.where("failed_rules <> array('raw_id_not_null')").count() == 0
+    price = "market_data__current_price__usd"
+    assert fact.count() > 0 == fact.where(f"{price} >= 0 AND price_moving_avg_7d >= 0").count()
+    used = run.predictions.join(fact.select(F.col("id").alias("coin_id"), "report_date"), ["coin_id", "report_date"])
+    assert used.count() == 0
+
+
+def test_training_stops_when_too_many_rows_fail_the_gate(spark, sf001):
+    with pytest.raises(quality.QualityGateFailed):
+        M.gated_features(spark, sf001, new_work_dir(spark, "test-gated"), "run", max_share=0.0)
+
+
 def test_assembled_inputs(spark, sf0001):
     from tidemark.schema import NUMERIC_FEATURES
 
