@@ -5,7 +5,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tidemark.plans.ingest import request_grid
+from oracle import plan_text
+from tidemark.plans.ingest import fetch_with_retries_job, request_grid
 from tidemark.session import new_work_dir
 from tidemark.sources import http
 from tidemark.sources import responses as resp
@@ -61,3 +62,9 @@ def test_landed_responses_are_fetched_once(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 10
     again = http.land_snapshots(requests, path, "http://snapshots.invalid/api", concurrency=3, transport=fake_transport)
     assert again.count() == len(list(tmp_path.iterdir())) == 20
+
+
+def test_retried_requests_are_not_sent_to_every_task(spark, sf0001):
+    """They come from a few coins and two dates, but may be many."""
+    plan = plan_text(fetch_with_retries_job(spark, sf0001))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
