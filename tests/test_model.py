@@ -176,6 +176,19 @@ def test_levels_sum_only_the_lighter_children(monkeypatch):
     assert len(weights) == 4 and max(weights[1:]) <= weights[0] / 2
 
 
+def test_inputs_that_go_together_are_summed_at_once():
+    """Made up for the test: eight inputs follow one number closely, as averages follow a price."""
+    rng = np.random.default_rng(9)
+    number = rng.integers(1, 31, 5000)
+    codes = np.column_stack([rng.integers(0, 5, 5000), *[number + rng.integers(0, 2, 5000) * (i % 2) for i in range(8)]]).astype(np.int32)
+    rows = boosting.CodedRows.of(codes, np.zeros(5000))
+    groups = boosting._groups(rows, 5)
+    assert len(groups) < len(rows.pairs) and sum(len(g.slots) for g in groups) == 9
+    slopes = tuple(np.rint(rng.normal(size=5000) * 1000) for _ in range(2))
+    places = [np.arange(3000), np.arange(3000, 5000)]
+    assert (boosting._group_sums(groups, slopes, places, 5 + 8 * 32) == boosting._level_sums(rows, slopes, places, 5)).all()
+
+
 def test_scattered_categories_are_told_apart():
     """The rule is made up for the test: 60 coins out of 200, spread over the alphabet, rise."""
     rng = np.random.default_rng(6)
