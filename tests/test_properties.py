@@ -70,6 +70,12 @@ def test_in_order_arrival_gives_the_backfill(spark, sf0001):
                 ["id", "report_date"], rel=1e-12)
 
 
+def test_raw_rows_are_not_repeated_for_the_days_they_serve(spark, sf0001):
+    raw = tables.price_loads(spark, sf0001)
+    repeated = [ln for ln in plan_text(fact.as_loaded(raw, tables.daily_runs(spark, sf0001))).splitlines() if "Generate" in ln]
+    assert len(repeated) == 1 and "target_date" in repeated[0]
+
+
 def test_newest_row_selection_combines_before_the_shuffle(spark, sf001):
     plan = plan_text(fact.staged_prices(spark, sf001))
     lines = plan.splitlines()
