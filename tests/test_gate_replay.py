@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import plan_text
 from tidemark.plans import fact, gate_replay, quality
 from tidemark.schema import RAW_SCHEMA
 from tidemark.sources import tables
@@ -66,3 +67,10 @@ def test_rows_count_from_the_run_that_sees_them(spark):
     assert [found[run, "fresh"][0] for run in (1, 5, 2, 3)] == [0, 1, 1, 1]
     none_left = gate_replay.gate_as_loaded(raw, runs.where("run_id = 4"), rules)
     assert none_left.count() == 0
+
+
+def test_raw_rows_are_not_repeated_for_the_fact(spark, sf0001):
+    raw, runs = tables.price_loads(spark, sf0001), tables.daily_runs(spark, sf0001)
+    rules = [quality.Rule("price", quality.FACT_TABLE, "market_data__current_price__usd", "not_null", None, "warn")]
+    plan = plan_text(gate_replay.gate_as_loaded(raw, runs, rules))
+    assert "explode(sequence(report_date" not in plan and "explode(sequence(date_sub(target_date" in plan
