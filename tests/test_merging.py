@@ -44,6 +44,14 @@ def test_files_are_merged_by_size_and_keep_every_row(spark, loads):
     assert merging.read_merged(spark, path, merged).count() == raw.count() + 40  # a later load is seen before it is merged
 
 
+def test_every_merged_file_has_a_task_of_its_own(spark, loads):
+    _, path, merged = loads
+    merging.merge_files(spark, path, merged, TARGET)
+    written = [r.path for r in merging.table_files(spark, path, merged).where(F.col("path").contains(merged)).collect()]
+    tasks = {(p.split("/report_month=")[0], p.rsplit("/part-", 1)[1].split("-")[0]) for p in written}
+    assert len(tasks) == len(written) > 2
+
+
 def test_large_files_are_split(spark, loads):
     raw, _, merged = loads
     path = new_work_dir(spark, "test-large")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.schema import RAW_SCHEMA
@@ -94,14 +94,20 @@ def merge_files(spark: SparkSession, raw_path: str, merged_path: str, target_byt
 
 
 def _replace(spark: SparkSession, files: DataFrame, months: DataFrame, merged_path: str) -> None:
-    """Write the rows of ``files`` anew, in the given number of parts a month, and record the change."""
+    """Write the rows of ``files`` anew, in the given number of parts a month, and record the change.
+
+    Each part is written by a task of its own.
+    """
     run = f"{merged_path}/files/{uuid.uuid4().hex[:12]}"
-    rows = _rows(spark, files)
+    rows, total = _rows(spark, files), months.agg(F.sum("parts")).first()[0]
+    earlier = Window.orderBy("of_month").rowsBetween(Window.unboundedPreceding, -1)  # one row a month
+    months = months.withColumn("_first", F.coalesce(F.sum("parts").over(earlier), F.lit(0)))
     row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = rows.select("*", row.alias("_row")).join(months, F.trunc("report_date", "month").eqNullSafe(F.col("of_month")))
     rows = rows.withColumn("part", F.pmod("_row", "parts")).withColumnRenamed("of_month", "report_month").drop("_row", "parts")
+    task = (F.col("_first") + F.col("part")).cast("int")
     (
-        rows.repartition("report_month", "part").sortWithinPartitions("report_month", "part", "id", "report_date")
+        rows.repartitionById(total, task).drop("_first").sortWithinPartitions("report_month", "part", "id", "report_date")
         .write.partitionBy("report_month", "part").parquet(run)
     )
     change = _listed(spark, run).withColumn("added", F.lit(True)).unionByName(files.withColumn("added", F.lit(False)))
