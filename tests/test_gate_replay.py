@@ -74,3 +74,13 @@ def test_raw_rows_are_not_repeated_for_the_fact(spark, sf0001):
     rules = [quality.Rule("price", quality.FACT_TABLE, "market_data__current_price__usd", "not_null", None, "warn")]
     plan = plan_text(gate_replay.gate_as_loaded(raw, runs, rules))
     assert "explode(sequence(report_date" not in plan and "explode(sequence(date_sub(target_date" in plan
+
+
+def test_only_columns_named_by_rules_are_read_for_the_fact(spark, sf0001):
+    raw, runs = tables.price_loads(spark, sf0001), tables.daily_runs(spark, sf0001)
+    rules = [quality.Rule("average", quality.FACT_TABLE, "price_moving_avg_7d", "expression", "<= 2 * Market_data__market_cap__usd", "warn")]
+    columns = gate_replay.fact_columns(rules)
+    assert columns == ["id", "report_date", "market_data__market_cap__usd", "price_moving_avg_7d"]
+    assert gate_replay.gate_as_loaded(raw.drop("symbol", "name", "image__small"), runs, rules).count() > 0
+    few, whole = fact.as_loaded(raw, runs, columns), fact.as_loaded(raw, runs).select(*columns, "run_id")
+    assert few.count() == whole.count() > 0 and few.exceptAll(whole).isEmpty()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import fact as fact_plan
 from tidemark.plans.quality import FACT_TABLE, RAW_TABLE, ROW_KINDS, Rule, failing, freshness_failure, load_rules, stacked
+from tidemark.schema import FACT_COLUMNS, FACT_KEY
 from tidemark.sources import tables
 
 SEEN = "_seen"
@@ -42,6 +43,12 @@ def _second_rows(rows: DataFrame, rule: Rule) -> DataFrame:
     return counts.where((F.col("_so_far") > 1) & (F.col("_so_far") - F.col("count") < 2)).groupBy(SEEN)
 
 
+def fact_columns(rules: list[Rule]) -> list[str]:
+    """The key of the fact and every column that a rule names, also within its expression."""
+    named = " ".join(f"{r.column} {r.argument}" for r in rules if r.table == FACT_TABLE).lower()
+    return [c for c in FACT_COLUMNS if c in FACT_KEY or c in named]
+
+
 def replay(rows: DataFrame, rules: list[Rule], runs: DataFrame, moment: str) -> DataFrame:
     """run_id, rule_name and failures of every run over the rows whose ``_seen`` is not after its ``moment``."""
     names = {r: f"_f{i}" for i, r in enumerate(rules)}
@@ -74,7 +81,7 @@ def gate_as_loaded(raw: DataFrame, runs: DataFrame, rules: list[Rule]) -> DataFr
     ended = fact_plan.successful_runs(runs).where(F.col("cutoff").isNotNull())
     seen = {
         RAW_TABLE: lambda: (first_seen(raw, ended), "cutoff"),
-        FACT_TABLE: lambda: (fact_plan.as_loaded(raw, runs).withColumn(SEEN, F.col("report_date")), "target_date"),
+        FACT_TABLE: lambda: (fact_plan.as_loaded(raw, runs, fact_columns(rules)).withColumn(SEEN, F.col("report_date")), "target_date"),
     }
     found = None
     for table, rows_of in seen.items():
